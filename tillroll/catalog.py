@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema as S
-from tillroll.plans import cohorts, customers, kpis, products, trends
-from tillroll.sources.tables import scan_table
+from tillroll.operators import integrity, maintenance
+from tillroll.plans import cohorts, customers, ingest, kpis, products, trends
+from tillroll.session import scratch_path
+from tillroll.sources.tables import scan_table, table_path
+from tillroll.streaming import feed
 
 
 def _t(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -170,3 +173,112 @@ def product_performance_completed(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_order_totals(spark: SparkSession, root: str) -> DataFrame:
     return products.reconcile_order_totals(_orders(spark, root), _t(spark, root, S.ORDER_ITEMS))
+
+
+# Integrity rules
+
+
+def _retail_tables(spark, root, every_file: bool = False) -> dict[str, DataFrame]:
+    return {t: scan_table(spark, root, t, every_file) for t in S.RETAIL_TABLES}
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.primary_key_violations(_retail_tables(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.not_null_violations(_retail_tables(spark, root))
+
+
+def check_unique_email(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.unique_email_violations({S.CUSTOMERS: _t(spark, root, S.CUSTOMERS)})
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.foreign_key_violations(_retail_tables(spark, root))
+
+
+def check_order_status(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.order_status_violations({S.ORDERS: _orders(spark, root)})
+
+
+def check_positive_quantity(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.positive_quantity_violations({S.ORDER_ITEMS: _t(spark, root, S.ORDER_ITEMS)})
+
+
+def check_rating_range(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.rating_range_violations({S.REVIEWS: _t(spark, root, S.REVIEWS)})
+
+
+def integrity_violations(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.integrity_violations(_retail_tables(spark, root))
+
+
+def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.apply_defaults(_t(spark, root, S.PRODUCTS), S.PRODUCTS)
+
+
+# Maintenance from the feed of new order lines
+
+
+def _feed_inputs(spark, root):
+    return (
+        _t(spark, root, S.ITEM_FEED),
+        _t(spark, root, S.ORDER_ITEMS),
+        _orders(spark, root),
+        _t(spark, root, S.PRODUCTS),
+    )
+
+
+def feed_decisions(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.feed_decisions(*_feed_inputs(spark, root))
+
+
+def decrement_stock(spark: SparkSession, root: str) -> DataFrame:
+    feed, items, orders, prods = _feed_inputs(spark, root)
+    new_lines = maintenance.accepted_lines(feed, items, orders, prods)
+    return maintenance.decrement_stock(prods, new_lines)
+
+
+def recalc_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    feed, items, orders, prods = _feed_inputs(spark, root)
+    new_lines = maintenance.accepted_lines(feed, items, orders, prods)
+    return maintenance.recalc_order_totals(orders, items, new_lines)
+
+
+# Batch and streaming ingest of the feed into a published warehouse
+
+
+def _ingest_warehouse(spark, root, location):
+    wh = ingest.open_warehouse(spark, location or scratch_path(spark, "warehouse"))
+    ingest.register_base(wh, root)
+    return wh
+
+
+def ingest_order_items(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Runs the batch ingest over the whole feed; returns every row's decision as published."""
+    wh = _ingest_warehouse(spark, root, location)
+    ingest.ingest_feed(wh, _t(spark, root, S.ITEM_FEED))
+    return ingest.decisions_of(wh)
+
+
+def _streamed(spark, root, location):
+    base = location or scratch_path(spark, "stream")
+    wh = _ingest_warehouse(spark, root, f"{base}/warehouse")
+    _t(spark, root, S.ITEM_FEED)  # fails on a schema mismatch before streaming
+    feed.run_to_end(spark, table_path(root, S.ITEM_FEED), wh, f"{base}/checkpoint")
+    return wh
+
+
+def stream_ingest_order_items(
+    spark: SparkSession, root: str, location: str | None = None
+) -> DataFrame:
+    return feed.accepted_lines(_streamed(spark, root, location))
+
+
+def stream_stock_levels(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return feed.stock_levels(_streamed(spark, root, location))
+
+
+def stream_order_totals(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    return feed.order_totals(_streamed(spark, root, location))
