@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema as S
 from tillroll.operators import integrity, maintenance
-from tillroll.plans import cohorts, customers, ingest, kpis, products, trends
+from tillroll.plans import cohorts, customers, ingest, kpis, products, publishing, trends
 from tillroll.session import scratch_path
-from tillroll.sources.tables import scan_table, table_path
+from tillroll.sources import export, layouts
+from tillroll.sources.tables import load_dataset_tables, scan_table, table_path
 from tillroll.streaming import feed
 
 
@@ -282,3 +283,66 @@ def stream_stock_levels(spark: SparkSession, root: str, location: str | None = N
 
 def stream_order_totals(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     return feed.order_totals(_streamed(spark, root, location))
+
+
+# Scans, sinks, layouts and publishing
+
+
+def scan_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """shop_order_items with its declared schema, every file's footer checked."""
+    return scan_table(spark, root, S.ORDER_ITEMS, every_file=True)
+
+
+def replace_customers(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Publishes the stored customers as a replacement version and reads it back."""
+    wh = ingest.open_warehouse(spark, location or scratch_path(spark, "replace"))
+    wh.register({S.CUSTOMERS: table_path(root, S.CUSTOMERS)})
+    wh.replace_table(S.CUSTOMERS, _t(spark, root, S.CUSTOMERS))
+    return wh.read(S.CUSTOMERS)
+
+
+def append_feed_lines(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Appends the feed's line columns to the order lines, unvalidated, and reads them back."""
+    wh = ingest.open_warehouse(spark, location or scratch_path(spark, "append"))
+    wh.register({S.ORDER_ITEMS: table_path(root, S.ORDER_ITEMS)})
+    wh.append_rows(S.ORDER_ITEMS, _t(spark, root, S.ITEM_FEED).select(*S.LINE_COLUMNS))
+    return wh.read(S.ORDER_ITEMS)
+
+
+def orders_by_month(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    path = location or scratch_path(spark, "orders-by-month")
+    layouts.write_orders_by_month(_orders(spark, root), path)
+    return layouts.read_orders_by_month(spark, path)
+
+
+def bucketed_order_items(
+    spark: SparkSession, root: str, location: str | None = None, buckets: int = 16
+) -> DataFrame:
+    path = location or scratch_path(spark, "order-items-bucketed")
+    return layouts.write_key_bucketed(
+        _t(spark, root, S.ORDER_ITEMS), "shop_order_items_bucketed", path, buckets
+    )
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    """Registers customer_ltv and product_performance, then reads customer_ltv by name."""
+    publishing.register_views(load_dataset_tables(spark, root, with_feed=False))
+    return spark.sql("SELECT * FROM customer_ltv")
+
+
+def export_monthly_revenue(spark: SparkSession, root: str, location: str | None = None):
+    path = location or scratch_path(spark, "export")
+    export.export_report(kpis.monthly_revenue(_orders(spark, root)), path)
+    return export.read_export(spark, path)
+
+
+def load_dataset(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Validates the stored tables and publishes them only when clean; returns the violations."""
+    wh = ingest.open_warehouse(spark, location or scratch_path(spark, "load"))
+    violations, _ = publishing.load_from_folder(wh, root)
+    return violations
+
+
+def report_suite(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    out = location or scratch_path(spark, "reports")
+    return publishing.report_suite(spark, load_dataset_tables(spark, root, with_feed=False), out)
