@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema as S
-from tillroll.operators import integrity, maintenance
-from tillroll.plans import cohorts, customers, ingest, kpis, products, publishing, trends
+from tillroll.functions.random import uniform_int
+from tillroll.operators import integrity, maintenance, sampling
+from tillroll.plans import cohorts, customers, generate, ingest, kpis, products, publishing, trends
 from tillroll.session import scratch_path
 from tillroll.sources import export, layouts
 from tillroll.sources.tables import load_dataset_tables, scan_table, table_path
@@ -346,3 +347,92 @@ def load_dataset(spark: SparkSession, root: str, location: str | None = None) ->
 def report_suite(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     out = location or scratch_path(spark, "reports")
     return publishing.report_suite(spark, load_dataset_tables(spark, root, with_feed=False), out)
+
+
+# Dataset generation and sampling. Sizes follow the given tables, so the work
+# grows with them: about 625 customers per store, 6 orders per customer and
+# 0.6 reviews per order, as in the stored data.
+
+CUSTOMERS_PER_STORE = 625
+ORDERS_PER_CUSTOMER = 6
+REVIEWS_PER_ORDER = 0.6
+
+
+def generate_products(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_products(_t(spark, root, S.CATEGORIES))
+
+
+def generate_employees(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_employees(_t(spark, root, S.STORES))
+
+
+def generate_orders(spark: SparkSession, root: str) -> DataFrame:
+    customers_df = _t(spark, root, S.CUSTOMERS)
+    n = customers_df.count() * ORDERS_PER_CUSTOMER
+    orders, _ = generate.generate_orders(
+        customers_df,
+        _t(spark, root, S.STORES),
+        _t(spark, root, S.EMPLOYEES),
+        _t(spark, root, S.PRODUCTS),
+        n,
+    )
+    return orders
+
+
+def generate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    customers_df = _t(spark, root, S.CUSTOMERS)
+    n = int(customers_df.count() * ORDERS_PER_CUSTOMER * REVIEWS_PER_ORDER)
+    return generate.generate_reviews(customers_df, _t(spark, root, S.PRODUCTS), n)
+
+
+def generate_dataset(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    stores = _t(spark, root, S.STORES)
+    customers_n = stores.count() * CUSTOMERS_PER_STORE
+    orders_n = customers_n * ORDERS_PER_CUSTOMER
+    wh = ingest.open_warehouse(spark, location or scratch_path(spark, "generated"))
+    return generate.generate_dataset(
+        wh,
+        _t(spark, root, S.CATEGORIES),
+        stores,
+        customers=customers_n,
+        orders=orders_n,
+        reviews=int(orders_n * REVIEWS_PER_ORDER),
+    )
+
+
+def sample_group_member(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored order gets a uniformly chosen employee of its store, or NULL."""
+    return sampling.sample_group_member(
+        _orders(spark, root).select("order_id", "store_id"),
+        _t(spark, root, S.EMPLOYEES),
+        "store_id",
+        "employee_id",
+        "order_id",
+        generate.DEFAULT_SEED,
+    )
+
+
+def sample_distinct_per_row(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored order gets a basket of one to five distinct products."""
+    orders = _orders(spark, root).select("order_id")
+    return sampling.sample_distinct_per_row(
+        orders,
+        _t(spark, root, S.PRODUCTS).select("product_id", "price"),
+        "product_id",
+        uniform_int(generate.DEFAULT_SEED, "basket-size", 1, 5, "order_id"),
+        "order_id",
+        generate.DEFAULT_SEED,
+    )
+
+
+def sample_categorical(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored order gets a status drawn 88/7/5."""
+    return sampling.sample_categorical(
+        _orders(spark, root).select("order_id"),
+        "order_id",
+        generate.STATUSES,
+        generate.STATUS_WEIGHTS,
+        generate.DEFAULT_SEED,
+        "order-status",
+        out="status",
+    )

@@ -15,12 +15,15 @@ from tillroll.sources.store import Version, Warehouse
 from tillroll.sources.tables import Dataset, load_dataset_tables
 
 
-def load_dataset(wh: Warehouse, tables: dict[str, DataFrame]) -> tuple[DataFrame, Version | None]:
+def load_dataset(
+    wh: Warehouse, tables: dict[str, DataFrame], parts: dict[str, str] | None = None
+) -> tuple[DataFrame, Version | None]:
     """Validates the eight tables and publishes them together only when nothing is violated.
 
     The violations are written once (so they are computed once) and returned
-    read back, with the published version or None. Stock and totals are
-    loaded as given: no maintenance runs while loading.
+    read back, with the published version or None. With `parts`, the tables
+    were already written as those unpublished parts and are published as
+    they are. Stock and totals are loaded as given: no maintenance runs.
     """
     spark = wh.spark
     report = f"{wh.root}/_reports/violations-{uuid.uuid4().hex}"
@@ -28,8 +31,9 @@ def load_dataset(wh: Warehouse, tables: dict[str, DataFrame]) -> tuple[DataFrame
     violations = spark.read.schema(VIOLATION_SCHEMA).parquet(report)
     if not violations.isEmpty():
         return violations, None
-    parts = {t: wh.write_part(t, tables[t], check_types=True) for t in S.RETAIL_TABLES}
-    return violations, wh.commit(replace={t: [p] for t, p in parts.items()})
+    if parts is None:
+        parts = {t: wh.write_part(t, tables[t], check_types=True) for t in S.RETAIL_TABLES}
+    return violations, wh.commit(replace={t: [parts[t]] for t in S.RETAIL_TABLES})
 
 
 def load_from_folder(wh: Warehouse, root: str) -> tuple[DataFrame, Version | None]:
