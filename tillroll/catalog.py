@@ -422,6 +422,7 @@ def sample_distinct_per_row(spark: SparkSession, root: str) -> DataFrame:
         uniform_int(generate.DEFAULT_SEED, "basket-size", 1, 5, "order_id"),
         "order_id",
         generate.DEFAULT_SEED,
+        max_k=5,
     )
 
 

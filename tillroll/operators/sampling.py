@@ -90,22 +90,42 @@ def sample_group_member(
     return chosen.join(numbered, [group, "_idx"], "left").drop("_idx", "_size")
 
 
-def distinct_picks(size: Column, k: Column, seed: int, purpose: str, row_key: str) -> Column:
-    """k distinct indexes in [0, size) per row (Floyd's algorithm), as an array.
+def with_distinct_picks(
+    df: DataFrame,
+    size: Column,
+    k: Column,
+    seed: int,
+    purpose: str,
+    row_key: str,
+    max_k: int,
+    out: str = "picks",
+) -> DataFrame:
+    """Adds k distinct indexes in [0, size) per row (Floyd's algorithm) as an array.
+
+    The array has `max_k` slots: the k picks first, then NULLs.
 
     For j from size - k to size - 1, draw t uniform in [0, j]; keep t unless it
-    was already picked, else keep j. Every k-subset is equally likely.
+    was already picked, else keep j. Every k-subset is equally likely. Each
+    step is its own column, so the plan stays linear in `max_k` and in
+    generated code.
     """
-    k = F.least(k, size)
-
-    def step(acc: Column, j: Column) -> Column:
-        t = F.floor(uniform(seed, purpose, F.col(row_key), j) * (j + 1).cast("double")).cast("long")
-        return F.concat(acc, F.array(F.when(F.array_contains(acc, t), j).otherwise(t)))
-
-    start = F.array().cast("array<long>")
-    return F.when(
-        k > 0, F.aggregate(F.sequence((size - k).cast("long"), (size - 1).cast("long")), start, step)
-    ).otherwise(start)
+    df = df.withColumn("_k", F.least(k, size).cast("long")).withColumn("_size", size)
+    names: list[str] = []
+    for i in range(max_k):
+        j = (F.col("_size") - F.col("_k") + i).cast("long")
+        draw = uniform(seed, purpose, F.col(row_key), j) * (j + 1).cast("double")
+        df = df.withColumn("_t", F.when(F.lit(i) < F.col("_k"), F.floor(draw).cast("long")))
+        chosen = F.col("_t")
+        if names:
+            taken = F.array_contains(F.array(*[F.col(n) for n in names]), F.col("_t"))
+            chosen = F.when(taken, j).otherwise(F.col("_t"))
+        name = f"_pick{i}"
+        df = df.withColumn(name, chosen)
+        names.append(name)
+    # Steps past k are NULL and always trail the real picks; callers drop them
+    # after exploding (a lambda filter here would run outside generated code).
+    picks = F.array(*[F.col(n) for n in names])
+    return df.withColumn(out, picks).drop(*names, "_t", "_k", "_size")
 
 
 def sample_distinct_per_row(
@@ -116,20 +136,30 @@ def sample_distinct_per_row(
     row_key: str,
     seed: int,
     purpose: str = "distinct",
+    max_k: int | None = None,
 ) -> DataFrame:
     """For each row, k distinct pool rows: one output row per (row, pick), with `pick_no`.
 
+    `k` is a number or a column; a column needs `max_k`, its largest value.
+
     The pool is numbered by a distributed position, each row draws its k
     indexes, and an equi-join on the index fetches the pool rows.
     """
     numbered = with_position(pool, [F.col(pool_key).asc()], "_pos")
     size = numbered.agg(F.count(F.lit(1))).first()[0]
-    k_col = F.lit(k) if isinstance(k, int) else k
-    picked = rows.withColumn(
-        "_picks", distinct_picks(F.lit(size).cast("long"), k_col.cast("long"), seed, purpose, row_key)
+    if isinstance(k, int):
+        k_col, max_k = F.lit(k), k
+    elif max_k is None:
+        raise ValueError("a per-row k needs max_k, its largest possible value")
+    else:
+        k_col = k
+    picked = with_distinct_picks(
+        rows, F.lit(size).cast("long"), k_col.cast("long"), seed, purpose, row_key, max_k, "_picks"
+    )
+    exploded = (
+        picked.select(*rows.columns, F.posexplode("_picks").alias("pick_no", "_pos"))
+        .where(F.col("_pos").isNotNull())
+        .withColumn("pick_no", F.col("pick_no") + 1)
     )
-    exploded = picked.select(
-        *rows.columns, F.posexplode("_picks").alias("pick_no", "_pos")
-    ).withColumn("pick_no", F.col("pick_no") + 1)
     pool_cols = [c for c in numbered.columns if c not in rows.columns or c == "_pos"]
     return exploded.join(numbered.select(*pool_cols), "_pos").drop("_pos")

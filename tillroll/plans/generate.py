@@ -181,6 +181,7 @@ def generate_orders(
         "order_id",
         seed,
         "basket",
+        max_k=5,
     )
     sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
     offsets = with_prefix_sum(sizes, [F.col("order_id").asc()], "_lines", "_before")
