@@ -62,16 +62,17 @@ def dataset_of(wh: Warehouse, version: Version | None = None) -> Dataset:
 
 
 def all_reports(ds: Dataset) -> dict[str, DataFrame]:
-    """The fifteen standard reports over one dataset."""
+    """The fifteen standard reports over one dataset; the RFM scores are computed once."""
     o = ds.orders
+    scores = customers.rfm_scores(o)
     return {
         "kpi_overview": kpis.kpi_overview(o),
         "monthly_revenue": kpis.monthly_revenue(o),
         "category_margin": kpis.category_margin(ds.order_items, ds.products, ds.categories, o),
         "store_leaderboard": kpis.store_leaderboard(o, ds.stores),
-        "rfm_customers": customers.rfm_customers(o),
-        "rfm_segment_summary": customers.rfm_segment_summary(o),
-        "segment_revenue_share": customers.segment_revenue_share(o),
+        "rfm_customers": customers.top_scored(scores),
+        "rfm_segment_summary": customers.segment_summary(scores),
+        "segment_revenue_share": customers.segment_share(scores),
         "cohort_activity": cohorts.cohort_activity(o),
         "cohort_retention": cohorts.cohort_retention(o),
         "revenue_running_total": trends.revenue_running_total(o),
