@@ -20,6 +20,7 @@ JOBS = {
     "integrity_violations": (C.integrity_violations, I.INTEGRITY_VIOLATIONS_SQL),
     "apply_defaults": (C.apply_defaults, I.APPLY_DEFAULTS_PRODUCTS_SQL),
     "ingest_decisions": (C.feed_decisions, M.INGEST_DECISIONS_SQL),
+    "quarantine_summary": (C.quarantine_summary, M.QUARANTINE_SUMMARY_SQL),
     "decrement_stock": (C.decrement_stock, M.DECREMENT_STOCK_SQL),
     "recalc_order_totals": (C.recalc_order_totals, M.RECALC_ORDER_TOTALS_SQL),
 }

@@ -53,6 +53,10 @@ def store_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return kpis.store_leaderboard(_orders(spark, root), _t(spark, root, S.STORES))
 
 
+def store_month_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.store_month_revenue(_orders(spark, root), _t(spark, root, S.STORES))
+
+
 # Customers and RFM
 
 
@@ -236,6 +240,10 @@ def feed_decisions(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.feed_decisions(*_feed_inputs(spark, root))
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.quarantine_summary(maintenance.classify_feed(*_feed_inputs(spark, root)))
+
+
 def decrement_stock(spark: SparkSession, root: str) -> DataFrame:
     feed, items, orders, prods = _feed_inputs(spark, root)
     new_lines = maintenance.accepted_lines(feed, items, orders, prods)
