@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schema as S
+from tillroll.operators.joins import semi_join_by_keys
 
 VIOLATION_SCHEMA = T.StructType(
     [
@@ -80,9 +81,17 @@ def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, ref: S.Reference) -> DataFrame:
-    """Child rows whose non-null reference matches no parent key."""
+    """Child rows whose non-null reference matches no parent key.
+
+    The distinct reference values are checked against the parent keys first
+    (a hot value collapses in the partial aggregate); the few orphan values
+    then pick the child rows, broadcast after a size check, so the child
+    table itself is never shuffled for the check.
+    """
+    referencing = child.where(F.col(ref.column).isNotNull())
     keys = parent.select(F.col(ref.parent_key).alias(ref.column)).distinct()
-    orphans = child.where(F.col(ref.column).isNotNull()).join(keys, ref.column, "left_anti")
+    orphan_values = referencing.select(ref.column).distinct().join(keys, ref.column, "left_anti")
+    orphans = semi_join_by_keys(referencing, orphan_values, ref.column)
     return _violations(orphans, ref.child, "foreign_key", ref.column, F.col(ref.column))
 
 
