@@ -75,3 +75,27 @@ def test_line_table_is_aggregated_before_dimension_joins(spark, sf001):
     # The products scan joins the per-product aggregate, not the raw lines.
     first_join = optimized.index("Join")
     assert "Aggregate" in optimized[first_join:]
+
+
+def test_rank_filter_limits_rows_before_the_shuffle(spark, sf001):
+    plan = _plan(C.top_products_per_category(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_top_buyers_use_a_per_task_top_k(spark, sf001):
+    plan = _plan(C.rfm_customers(spark, sf001))
+    assert "TakeOrderedAndProject(limit=50" in plan
+
+
+def test_foreign_key_check_reads_the_line_table_without_a_shuffle(spark, sf001):
+    from tillroll import schema as S
+    from tillroll.operators import integrity
+    from tillroll.sources.tables import scan_table
+
+    ref = next(r for r in S.REFERENCES if r.child == S.ORDER_ITEMS and r.column == "product_id")
+    df = integrity.check_foreign_key(
+        scan_table(spark, sf001, S.ORDER_ITEMS), scan_table(spark, sf001, S.PRODUCTS), ref
+    )
+    plan = _plan(df)
+    assert plan.count("Exchange") == 0 or "BroadcastHashJoin" in plan
+    assert "LeftSemi" in plan and "SortMergeJoin" not in plan

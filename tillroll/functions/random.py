@@ -24,6 +24,25 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     return F.conv(F.substring(digest, 1, 13), 16, 10).cast("long") / F.lit(_SCALE)
 
 
+MAX_SLICES = 9  # a SHA-512 digest has 128 hex digits: nine 13-digit slices
+
+
+def digest(seed: int, purpose: str, *keys: Column | str) -> Column:
+    """A SHA-512 hex digest of (seed, purpose, keys): the source of several draws at once."""
+    parts = [F.lit(str(seed)), F.lit(purpose)] + [
+        (F.col(k) if isinstance(k, str) else k).cast("string") for k in keys
+    ]
+    return F.sha2(F.concat_ws(":", *parts), 512)
+
+
+def uniform_slice(hex_digest: Column, i: int) -> Column:
+    """The i-th independent uniform in [0, 1) of a digest (i < MAX_SLICES)."""
+    if not 0 <= i < MAX_SLICES:
+        raise ValueError(f"a digest holds {MAX_SLICES} draws, asked for draw {i}")
+    chunk = F.substring(hex_digest, 1 + 13 * i, 13)
+    return F.conv(chunk, 16, 10).cast("long") / F.lit(_SCALE)
+
+
 def uniform_int(seed: int, purpose: str, lo: Column | int, hi: Column | int, *keys) -> Column:
     """A uniform integer in [lo, hi] inclusive."""
     lo_c = F.lit(lo) if isinstance(lo, int) else lo

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.random import categorical, uniform
+from tillroll.functions.random import categorical, digest, uniform, uniform_slice
 from tillroll.operators.ranking import with_position, with_prefix_sum
 
 TICKETS_PER_UNIT = 1 << 20  # weights are resolved to integer tickets at this precision
@@ -105,15 +105,19 @@ def with_distinct_picks(
     The array has `max_k` slots: the k picks first, then NULLs.
 
     For j from size - k to size - 1, draw t uniform in [0, j]; keep t unless it
-    was already picked, else keep j. Every k-subset is equally likely. Each
-    step is its own column, so the plan stays linear in `max_k` and in
-    generated code.
+    was already picked, else keep j. Every k-subset is equally likely. All
+    draws of a row come from one digest, and each step is its own column, so
+    the plan stays small and inside generated code. `max_k` is at most 9.
     """
-    df = df.withColumn("_k", F.least(k, size).cast("long")).withColumn("_size", size)
+    df = (
+        df.withColumn("_k", F.least(k, size).cast("long"))
+        .withColumn("_size", size)
+        .withColumn("_h", digest(seed, purpose, row_key))
+    )
     names: list[str] = []
     for i in range(max_k):
         j = (F.col("_size") - F.col("_k") + i).cast("long")
-        draw = uniform(seed, purpose, F.col(row_key), j) * (j + 1).cast("double")
+        draw = uniform_slice(F.col("_h"), i) * (j + 1).cast("double")
         df = df.withColumn("_t", F.when(F.lit(i) < F.col("_k"), F.floor(draw).cast("long")))
         chosen = F.col("_t")
         if names:
@@ -125,7 +129,7 @@ def with_distinct_picks(
     # Steps past k are NULL and always trail the real picks; callers drop them
     # after exploding (a lambda filter here would run outside generated code).
     picks = F.array(*[F.col(n) for n in names])
-    return df.withColumn(out, picks).drop(*names, "_t", "_k", "_size")
+    return df.withColumn(out, picks).drop(*names, "_t", "_k", "_size", "_h")
 
 
 def sample_distinct_per_row(
