@@ -91,19 +91,15 @@ def all_reports(ds: Dataset) -> dict[str, DataFrame]:
 def report_suite(spark: SparkSession, ds: Dataset, out: str) -> DataFrame:
     """Writes each report to its own Parquet folder under `out`.
 
-    Returns (report, path, row_count), counted from what was written. The
-    order table is read by most reports, so it is cached for the run.
+    Returns (report, path, row_count), counted from what was written. Each
+    report reads only the columns and rows it needs straight from Parquet;
+    the order table is not cached, since at full scale it would not fit.
     """
-    cached = ds.orders.persist()
-    try:
-        suite = Dataset(**{**ds.__dict__, "orders": cached})
-        rows = []
-        for name, report in all_reports(suite).items():
-            path = f"{out.rstrip('/')}/{name}"
-            report.write.mode("errorifexists").parquet(path)
-            rows.append((name, path))
-    finally:
-        cached.unpersist()
+    rows = []
+    for name, report in all_reports(ds).items():
+        path = f"{out.rstrip('/')}/{name}"
+        report.write.mode("errorifexists").parquet(path)
+        rows.append((name, path))
     written = None
     for name, path in rows:
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -21,6 +21,22 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes: many initial
+# shuffle partitions that adaptive execution coalesces to about 256 MB each,
+# large scan splits, skewed partitions split when five times the median, and
+# broadcasts of up to 64 MB decided by Spark's own size estimate.
+CLUSTER_CONF: dict[str, str] = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
     """A session with the recommended settings (used by tests and local runs)."""
     builder = SparkSession.builder.master(master).appName("tillroll")
