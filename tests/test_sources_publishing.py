@@ -136,6 +136,14 @@ def test_load_refuses_dirty_tables_and_publishes_clean_ones(spark, sf001, workdi
 
 
 def test_report_suite_writes_fifteen_reports(spark, sf0001, workdir):
-    written = {r.report: r.row_count for r in C.report_suite(spark, sf0001, f"{workdir}/s").collect()}
+    suite = C.report_suite(spark, sf0001, f"{workdir}/s").collect()
+    written = {r.report: r.row_count for r in suite}
     assert len(written) == 15
     assert written["kpi_overview"] == 1
+    # Every written report reads back equal to the report computed directly.
+    from tests.oracle import rows_of
+
+    paths = {r.report: r.path for r in suite}
+    for name in ("category_margin", "rfm_segment_summary", "customer_ltv", "revenue_yoy"):
+        direct = getattr(C, name)(spark, sf0001)
+        assert rows_of(spark.read.parquet(paths[name])) == rows_of(direct)

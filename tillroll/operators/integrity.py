@@ -76,7 +76,7 @@ def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
         .where(F.col("_rows") > 1)
         .select(column)
     )
-    clashing = df.join(shared, column, "left_semi")
+    clashing = semi_join_by_keys(df, shared, column)
     return _violations(clashing, table, "unique", column, F.col(column))
 
 

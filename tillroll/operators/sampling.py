@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.random import categorical, digest, uniform, uniform_slice
@@ -74,10 +74,22 @@ def sample_group_member(
     seed: int,
     purpose: str = "member",
 ) -> DataFrame:
-    """Adds `member_key`: a uniformly chosen member of the row's group, NULL for an empty group."""
-    by_group = Window.partitionBy(group).orderBy(member_key)
-    numbered = members.select(group, member_key).withColumn("_idx", F.row_number().over(by_group))
-    sizes = numbered.groupBy(group).agg(F.max("_idx").alias("_size"))
+    """Adds `member_key`: a uniformly chosen member of the row's group, NULL for an empty group.
+
+    Members are numbered by one distributed position over (group, member), so
+    a group holding a third of all members is still numbered by many tasks;
+    a member's index in its group is its position minus the group's first.
+    """
+    positioned = with_position(
+        members.select(group, member_key), [F.col(group).asc(), F.col(member_key).asc()], "_pos"
+    )
+    sizes = positioned.groupBy(group).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size")
+    )
+    numbered = positioned.join(sizes.select(group, "_first"), group).select(
+        group, member_key, (F.col("_pos") - F.col("_first") + 1).cast("int").alias("_idx")
+    )
+    sizes = sizes.select(group, "_size")
     chosen = (
         rows.join(sizes, group, "left")
         .withColumn(
