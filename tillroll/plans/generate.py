@@ -1,7 +1,7 @@
 """Building constraint-clean retail datasets of any size from a seed.
 
 Each table is a distributed job keyed by row ids, so nothing passes through
-the driver and the same seed gives the same rows at any partitioning. The
+the Spark driver and the same seed gives the same rows at any partitioning. The
 distributions follow the retail seeding rules: a few products per category
 priced 1.3 to 2.5 times cost, three to six employees per store, buyers
 skewed by a squared uniform weight, one to five distinct products per order
