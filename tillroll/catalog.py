@@ -92,6 +92,10 @@ def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_ltv(_t(spark, root, S.CUSTOMERS), _orders(spark, root))
 
 
+def customer_country_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_country_revenue(_t(spark, root, S.CUSTOMERS), _orders(spark, root))
+
+
 # Cohorts
 
 
