@@ -251,3 +251,11 @@ def test_one_fault_per_rule(spark, ds):
     )
     clean = {t: getattr(ds, t.removeprefix("shop_")) for t in S.RETAIL_TABLES}
     assert integrity.integrity_violations(clean).isEmpty()
+
+
+def test_rfm_reports_on_no_buyers(ds):
+    none = ds.orders.where(F.col("status") != "completed")
+    assert customers.rfm_scores(none).count() == 0
+    assert customers.rfm_customers(none).count() == 0
+    assert customers.segment_revenue_share(none).count() == 0
+    assert cohorts.cohort_retention(none).count() == 0
