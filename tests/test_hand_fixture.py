@@ -259,3 +259,20 @@ def test_rfm_reports_on_no_buyers(ds):
     assert customers.rfm_customers(none).count() == 0
     assert customers.segment_revenue_share(none).count() == 0
     assert cohorts.cohort_retention(none).count() == 0
+
+
+def test_one_pass_product_totals_equal_the_separate_ones(spark, sf001):
+    from tests.oracle import rows_of
+    from tillroll.operators import sales
+    from tillroll.sources.tables import scan_table
+
+    items, orders = scan_table(spark, sf001, S.ORDER_ITEMS), scan_table(spark, sf001, S.ORDERS)
+    both = sales.product_line_totals_both(items, orders)
+    assert rows_of(sales.completed_view(both)) == rows_of(
+        sales.product_line_totals(items, orders, completed_only=True)
+    )
+    assert rows_of(sales.all_status_view(both)) == rows_of(
+        sales.product_line_totals(items, orders, completed_only=False).select(
+            "product_id", "units", "revenue"
+        )
+    )

@@ -63,3 +63,43 @@ def product_line_totals(order_items: DataFrame, orders: DataFrame, completed_onl
 def profit_of(revenue: str = "revenue", priced_units: str = "priced_units", cost: str = "cost"):
     """Gross profit of a product's lines at its current cost; NULL when cost is unknown."""
     return F.col(revenue) - F.col(cost) * F.col(priced_units)
+
+
+def product_line_totals_both(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Completed-only and all-status per-product totals from one pass over the lines.
+
+    Columns: product_id; units, revenue, priced_units and `matched` (whether
+    any line has a completed order row) for completed orders; units_all and
+    revenue_all where every line counts at least once. A product whose lines
+    match no completed order has matched = false and NULL completed sums.
+    """
+    counts = completed_multiplicity(orders)
+    lines = order_items.select("order_id", "product_id", "quantity", "unit_price").join(
+        counts, "order_id", "left"
+    )
+    k = F.coalesce(F.col("n_completed"), F.lit(0))
+    hit = k > 0
+    kq = (k * F.col("quantity")).cast(T.DecimalType(20, 0))
+    wq = (F.greatest(k, F.lit(1)) * F.col("quantity")).cast(T.DecimalType(20, 0))
+    return lines.groupBy("product_id").agg(
+        F.sum(F.when(hit, k * F.col("quantity"))).alias("units"),
+        F.sum(F.when(hit, kq * F.col("unit_price"))).alias("revenue"),
+        F.sum(F.when(hit & F.col("unit_price").isNotNull(), kq)).alias("priced_units"),
+        F.max(hit).alias("matched"),
+        F.sum(F.greatest(k, F.lit(1)) * F.col("quantity")).alias("units_all"),
+        F.sum(wq * F.col("unit_price")).alias("revenue_all"),
+    )
+
+
+def completed_view(both: DataFrame) -> DataFrame:
+    """The completed-only totals of `product_line_totals_both`, as product_line_totals gives them."""
+    return both.where("matched").select("product_id", "units", "revenue", "priced_units")
+
+
+def all_status_view(both: DataFrame) -> DataFrame:
+    """The all-status totals of `product_line_totals_both`."""
+    return both.select(
+        "product_id",
+        F.col("units_all").alias("units"),
+        F.col("revenue_all").alias("revenue"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
-from tillroll.operators import integrity
+from tillroll.operators import integrity, sales
 from tillroll.operators.integrity import VIOLATION_SCHEMA
 from tillroll.plans import cohorts, customers, kpis, products, trends
 from tillroll.sources.store import Version, Warehouse
@@ -62,13 +62,22 @@ def dataset_of(wh: Warehouse, version: Version | None = None) -> Dataset:
 
 
 def all_reports(ds: Dataset) -> dict[str, DataFrame]:
-    """The fifteen standard reports over one dataset; the RFM scores are computed once."""
+    """The fifteen standard reports over one dataset.
+
+    The RFM scores are computed once, and so are the per-product line totals
+    (one pass over the line table for both the completed-only and the
+    all-status views, checkpointed: one row per product).
+    """
     o = ds.orders
     scores = customers.rfm_scores(o)
+    both = sales.product_line_totals_both(ds.order_items, o).checkpoint()
+    completed, every = sales.completed_view(both), sales.all_status_view(both)
     return {
         "kpi_overview": kpis.kpi_overview(o),
         "monthly_revenue": kpis.monthly_revenue(o),
-        "category_margin": kpis.category_margin(ds.order_items, ds.products, ds.categories, o),
+        "category_margin": kpis.category_margin(
+            ds.order_items, ds.products, ds.categories, o, totals=completed
+        ),
         "store_leaderboard": kpis.store_leaderboard(o, ds.stores),
         "rfm_customers": customers.top_scored(scores),
         "rfm_segment_summary": customers.segment_summary(scores),
@@ -78,12 +87,12 @@ def all_reports(ds: Dataset) -> dict[str, DataFrame]:
         "revenue_running_total": trends.revenue_running_total(o),
         "revenue_moving_avg": trends.revenue_moving_avg(o),
         "top_products_per_category": products.top_products_per_category(
-            ds.order_items, ds.products, ds.categories, o
+            ds.order_items, ds.products, ds.categories, o, totals=completed
         ),
         "revenue_yoy": trends.revenue_yoy(o),
         "customer_ltv": customers.customer_ltv(ds.customers, o),
         "product_performance": products.product_performance(
-            ds.products, ds.categories, ds.order_items, o, ds.reviews
+            ds.products, ds.categories, ds.order_items, o, ds.reviews, totals=every
         ),
     }
 
