@@ -147,3 +147,15 @@ def test_report_suite_writes_fifteen_reports(spark, sf0001, workdir):
     for name in ("category_margin", "rfm_segment_summary", "customer_ltv", "revenue_yoy"):
         direct = getattr(C, name)(spark, sf0001)
         assert rows_of(spark.read.parquet(paths[name])) == rows_of(direct)
+
+
+def test_compaction_keeps_rows_and_old_versions(spark, sf001, workdir):
+    from tests.oracle import rows_of
+
+    C.append_feed_lines(spark, sf001, f"{workdir}/a")
+    wh = ingest.open_warehouse(spark, f"{workdir}/a")
+    before = wh.version()
+    after = wh.compact(S.ORDER_ITEMS, files=4)
+    assert len(after.tables[S.ORDER_ITEMS]) == 1
+    assert rows_of(wh.read(S.ORDER_ITEMS, after)) == rows_of(wh.read(S.ORDER_ITEMS, before))
+    assert len(wh.version(before.number).tables[S.ORDER_ITEMS]) == 2
