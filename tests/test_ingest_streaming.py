@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, rows_of
@@ -92,3 +93,32 @@ def test_stream_queries_match_sql(spark, sf001, workdir):
     assert_same(
         C.stream_order_totals(spark, sf001, f"{workdir}/c"), con, M.RECALC_ORDER_TOTALS_SQL
     )
+
+
+def test_stream_refuses_rows_arriving_out_of_delivery_order(spark, sf0001, workdir):
+    import datetime as dt
+    from decimal import Decimal
+
+    wh = ingest.open_warehouse(spark, f"{workdir}/wh")
+    ingest.register_base(wh, sf0001)
+    order_id = scan_table(spark, sf0001, S.ORDERS).first()["order_id"]
+    product_id = scan_table(spark, sf0001, S.PRODUCTS).first()["product_id"]
+    at = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
+
+    def rows(batch):
+        # Made-up feed line with a fresh id, delivered in the given batch.
+        return spark.createDataFrame(
+            [(batch, at, 10**12, order_id, product_id, 1, Decimal("2.00"))],
+            S.SCHEMAS[S.ITEM_FEED],
+        )
+
+    writer = feed.epoch_writer(wh)
+    writer(rows(5), 0)
+    published = wh.version().number
+    # The same id from an earlier delivery batch arrives after batch 5 was accepted.
+    with pytest.raises(feed.OutOfOrderFeed):
+        writer(rows(2), 1)
+    assert wh.version().number == published
+    # A later redelivery is fine: it is simply rejected.
+    writer(rows(7), 1)
+    assert wh.version().number == published + 1
