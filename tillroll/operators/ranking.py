@@ -17,16 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
 def _checkpoint_dir_ready(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        path = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not path:
-            raise RuntimeError("set spark.checkpoint.dir: global ranking checkpoints its input")
-        sc.setCheckpointDir(path)
+    """Global ranking checkpoints its input: the cluster must name a shared folder."""
+    checkpoint_dir(df.sparkSession)
 
 
 def with_position(
