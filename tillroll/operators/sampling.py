@@ -133,7 +133,12 @@ def with_distinct_picks(
         df = df.withColumn("_t", F.when(F.lit(i) < F.col("_k"), F.floor(draw).cast("long")))
         chosen = F.col("_t")
         if names:
-            taken = F.array_contains(F.array(*[F.col(n) for n in names]), F.col("_t"))
+            # Plain comparisons with the earlier picks keep the generated code
+            # small (an array per step would push the stage past the JVM's
+            # method size limit and out of generated code).
+            taken = F.lit(False)
+            for n in names:
+                taken = taken | (F.col(n) == F.col("_t"))
             chosen = F.when(taken, j).otherwise(F.col("_t"))
         name = f"_pick{i}"
         df = df.withColumn(name, chosen)
@@ -172,8 +177,11 @@ def sample_distinct_per_row(
     picked = with_distinct_picks(
         rows, F.lit(size).cast("long"), k_col.cast("long"), seed, purpose, row_key, max_k, "_picks"
     )
+    # The pick array always has max_k slots. The outer form keeps Spark from
+    # inferring a size filter that would inline the whole draw below the
+    # explode and push the stage out of generated code.
     exploded = (
-        picked.select(*rows.columns, F.posexplode("_picks").alias("pick_no", "_pos"))
+        picked.select(*rows.columns, F.posexplode_outer("_picks").alias("pick_no", "_pos"))
         .where(F.col("_pos").isNotNull())
         .withColumn("pick_no", F.col("pick_no") + 1)
     )

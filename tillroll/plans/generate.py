@@ -173,19 +173,24 @@ def generate_orders(
         "status", categorical(uniform(seed, "order-status", "order_id"), STATUSES, STATUS_WEIGHTS)
     ).checkpoint()
 
+    # Basket sizes follow from each order's own draw, so line ids (1, 2, ...
+    # in order_id order) come from a prefix sum over the orders alone.
+    n_products = products.select("product_id").distinct().count()
+    size = F.least(uniform_int(seed, "basket-size", 1, 5, "order_id"), F.lit(n_products))
+    offsets = with_prefix_sum(
+        orders.select("order_id", size.alias("_lines")), [F.col("order_id").asc()], "_lines", "_before"
+    )
     baskets = sample_distinct_per_row(
-        orders.select("order_id"),
+        offsets.select("order_id", "_before"),
         products.select("product_id", "price"),
         "product_id",
-        uniform_int(seed, "basket-size", 1, 5, "order_id"),
+        size,
         "order_id",
         seed,
         "basket",
         max_k=5,
     )
-    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
-    offsets = with_prefix_sum(sizes, [F.col("order_id").asc()], "_lines", "_before")
-    lines = baskets.join(offsets.select("order_id", "_before"), "order_id").select(
+    lines = baskets.select(
         (F.col("_before") + F.col("pick_no")).cast("long").alias("order_item_id"),
         F.col("order_id").cast("long"),
         F.col("product_id").cast("long"),
