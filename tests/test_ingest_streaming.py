@@ -95,30 +95,56 @@ def test_stream_queries_match_sql(spark, sf001, workdir):
     )
 
 
-def test_stream_refuses_rows_arriving_out_of_delivery_order(spark, sf0001, workdir):
+def _made_up_feed(spark, root):
+    """A builder of feed rows with a fresh id for an existing order and product."""
     import datetime as dt
     from decimal import Decimal
 
-    wh = ingest.open_warehouse(spark, f"{workdir}/wh")
-    ingest.register_base(wh, sf0001)
-    order_id = scan_table(spark, sf0001, S.ORDERS).first()["order_id"]
-    product_id = scan_table(spark, sf0001, S.PRODUCTS).first()["product_id"]
+    order_id = scan_table(spark, root, S.ORDERS).first()["order_id"]
+    product_id = scan_table(spark, root, S.PRODUCTS).first()["product_id"]
     at = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
 
-    def rows(batch):
-        # Made-up feed line with a fresh id, delivered in the given batch.
+    def rows(*batches, item=10**12):
+        # Made-up feed lines, one per given delivery batch.
         return spark.createDataFrame(
-            [(batch, at, 10**12, order_id, product_id, 1, Decimal("2.00"))],
+            [(b, at, item, order_id, product_id, 1, Decimal("2.00")) for b in batches],
             S.SCHEMAS[S.ITEM_FEED],
         )
 
+    return rows
+
+
+def test_stream_is_exact_when_a_batch_is_split_between_micro_batches(spark, sf0001, workdir):
+    rows = _made_up_feed(spark, sf0001)
+    wh = ingest.open_warehouse(spark, f"{workdir}/wh")
+    ingest.register_base(wh, sf0001)
+    writer = feed.epoch_writer(wh)
+    # Two identical copies of a line in batch 1 arrive in different micro-batches;
+    # together they tie, so both lose and the batch 2 line of the same id wins.
+    writer(rows(1), 0)
+    writer(rows(1), 1)
+    writer(rows(2), 2)
+    feed.flush(wh)
+    got = sorted(tuple(r) for r in ingest.decisions_of(wh).collect())
+    assert got == [(1, 10**12, False, "primary_key"), (1, 10**12, False, "primary_key"),
+                   (2, 10**12, True, None)]
+    assert feed.accepted_lines(wh).count() == 1
+
+
+def test_stream_refuses_rows_arriving_out_of_delivery_order(spark, sf0001, workdir):
+    rows = _made_up_feed(spark, sf0001)
+    wh = ingest.open_warehouse(spark, f"{workdir}/wh")
+    ingest.register_base(wh, sf0001)
     writer = feed.epoch_writer(wh)
     writer(rows(5), 0)
+    writer(rows(6, item=10**12 + 1), 1)  # batch 6 makes the batch 5 line final
     published = wh.version().number
-    # The same id from an earlier delivery batch arrives after batch 5 was accepted.
+    # A line of the same id from an earlier delivery batch arrives too late.
     with pytest.raises(feed.OutOfOrderFeed):
-        writer(rows(2), 1)
+        writer(rows(2), 2)
     assert wh.version().number == published
     # A later redelivery is fine: it is simply rejected.
-    writer(rows(7), 1)
-    assert wh.version().number == published + 1
+    writer(rows(7), 2)
+    feed.flush(wh)
+    accepted = {r.order_item_id for r in feed.accepted_lines(wh).collect()}
+    assert accepted == {10**12, 10**12 + 1}

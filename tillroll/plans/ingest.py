@@ -25,6 +25,7 @@ from tillroll.sources.store import Version, Warehouse
 
 FEED_DECISIONS = "feed_decisions"
 ORDER_TOTALS = "order_total_updates"
+FEED_PENDING = "feed_pending"
 
 DECISIONS_SCHEMA = T.StructType(
     list(S.SCHEMAS[S.ITEM_FEED].fields)
@@ -40,7 +41,11 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("version", T.LongType(), True),
     ]
 )
-INGEST_SCHEMAS = {FEED_DECISIONS: DECISIONS_SCHEMA, ORDER_TOTALS: TOTALS_SCHEMA}
+INGEST_SCHEMAS = {
+    FEED_DECISIONS: DECISIONS_SCHEMA,
+    ORDER_TOTALS: TOTALS_SCHEMA,
+    FEED_PENDING: S.SCHEMAS[S.ITEM_FEED],
+}
 
 
 def open_warehouse(spark, root: str) -> Warehouse:
@@ -92,8 +97,16 @@ def pending_rows(feed: DataFrame, version: Version) -> DataFrame:
     return feed.where(F.col("batch_id") > F.lit(last))
 
 
-def apply_batch(wh: Warehouse, rows: DataFrame, meta: dict | None = None) -> Version:
-    """Judges `rows` against the latest version and publishes all effects in one commit."""
+def apply_batch(
+    wh: Warehouse,
+    rows: DataFrame,
+    meta: dict | None = None,
+    also_replace: dict[str, list[str]] | None = None,
+) -> Version:
+    """Judges `rows` against the latest version and publishes all effects in one commit.
+
+    `also_replace` adds other table parts (written beforehand) to the same commit.
+    """
     base = wh.version()
     items = wh.read(S.ORDER_ITEMS, base)
     orders = wh.read(S.ORDERS, base)
@@ -123,7 +136,7 @@ def apply_batch(wh: Warehouse, rows: DataFrame, meta: dict | None = None) -> Ver
     elif "last_batch" not in base.meta:
         new_meta["last_batch"] = None
     return wh.commit(
-        replace={S.PRODUCTS: [stock_part]},
+        replace={S.PRODUCTS: [stock_part], **(also_replace or {})},
         append={S.ORDER_ITEMS: [lines_part], FEED_DECISIONS: [decisions_part],
                 ORDER_TOTALS: [totals_part]},
         meta=new_meta,
