@@ -7,7 +7,7 @@ from tillroll.__main__ import main, runnable
 
 def test_lists_every_catalog_job(capsys):
     assert main(["list"]) == 0
-    names = capsys.readouterr().out.split()
+    names = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert "store_leaderboard" in names and "ingest_order_items" in names
     assert set(names) == set(runnable())
 

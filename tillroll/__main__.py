@@ -43,7 +43,9 @@ def main(argv: list[str] | None = None) -> int:
 
     jobs = runnable()
     if args.name == "list":
-        print("\n".join(sorted(jobs)))
+        for name in sorted(jobs):
+            doc = (jobs[name].__doc__ or "").strip().splitlines()
+            print(f"{name:34} {doc[0] if doc else ''}".rstrip())
         return 0
     if args.name not in jobs or not args.root:
         parser.error(f"unknown name {args.name!r} or missing root; try 'list'")

@@ -33,14 +33,17 @@ def _orders(spark, root):
 
 
 def kpi_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Count, revenue and mean value of completed orders."""
     return kpis.kpi_overview(_orders(spark, root))
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed revenue and order count per calendar month."""
     return kpis.monthly_revenue(_orders(spark, root))
 
 
 def category_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Line revenue, gross profit and margin percent per category name."""
     return kpis.category_margin(
         _t(spark, root, S.ORDER_ITEMS),
         _t(spark, root, S.PRODUCTS),
@@ -50,10 +53,12 @@ def category_margin(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders, revenue and mean order value per store with sales."""
     return kpis.store_leaderboard(_orders(spark, root), _t(spark, root, S.STORES))
 
 
 def store_month_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders, revenue and mean order value per store and month."""
     return kpis.store_month_revenue(_orders(spark, root), _t(spark, root, S.STORES))
 
 
@@ -61,38 +66,47 @@ def store_month_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_order_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per buyer: last completed order date, completed orders, summed totals."""
     return customers.customer_order_stats(_orders(spark, root))
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """RFM quintile scores, total and segment for every buyer."""
     return customers.rfm_scores(_orders(spark, root))
 
 
 def rfm_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 buyers with the highest RFM total."""
     return customers.rfm_customers(_orders(spark, root))
 
 
 def rfm_customers_recent_high(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 top RFM buyers, with recent buyers scoring high on recency."""
     return customers.rfm_customers(_orders(spark, root), recent_is_high=True)
 
 
 def rfm_segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers and revenue per RFM segment."""
     return customers.rfm_segment_summary(_orders(spark, root))
 
 
 def rfm_segment_summary_recent_high(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers and revenue per RFM segment, recent buyers scoring high."""
     return customers.rfm_segment_summary(_orders(spark, root), recent_is_high=True)
 
 
 def segment_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers, revenue and percent share of revenue per RFM segment."""
     return customers.segment_revenue_share(_orders(spark, root))
 
 
 def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer with completed orders, lifetime value, first and last order."""
     return customers.customer_ltv(_t(spark, root, S.CUSTOMERS), _orders(spark, root))
 
 
 def customer_country_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers, completed orders and revenue per normalised customer country."""
     return customers.customer_country_revenue(_t(spark, root, S.CUSTOMERS), _orders(spark, root))
 
 
@@ -100,14 +114,17 @@ def customer_country_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Each buyer's first completed order date and cohort month."""
     return cohorts.customer_cohorts(_orders(spark, root))
 
 
 def cohort_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active buyers per cohort month and months since."""
     return cohorts.cohort_activity(_orders(spark, root))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort activity with cohort size and retained percent."""
     return cohorts.cohort_retention(_orders(spark, root))
 
 
@@ -115,26 +132,32 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed revenue per day with sales."""
     return trends.daily_revenue(_orders(spark, root))
 
 
 def revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Daily completed revenue and its running total."""
     return trends.revenue_running_total(_orders(spark, root))
 
 
 def revenue_moving_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue with the mean of the last seven sales days."""
     return trends.revenue_moving_avg(_orders(spark, root))
 
 
 def revenue_moving_avg_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue with the mean over the trailing seven calendar days."""
     return trends.revenue_moving_avg_calendar(_orders(spark, root))
 
 
 def revenue_yoy(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue against the same month of the latest earlier year with sales."""
     return trends.revenue_yoy(_orders(spark, root))
 
 
 def revenue_yoy_adjacent(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue against the same month exactly one year earlier."""
     return trends.revenue_yoy_adjacent(_orders(spark, root))
 
 
@@ -151,14 +174,17 @@ def _product_inputs(spark, root):
 
 
 def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units and line revenue of completed orders per sold product."""
     return products.product_sales(*_product_inputs(spark, root))
 
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The five best sellers by revenue per category name, ties kept."""
     return products.top_products_per_category(*_product_inputs(spark, root))
 
 
 def product_review_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating and review count for every product."""
     return products.product_review_stats(_t(spark, root, S.PRODUCTS), _t(spark, root, S.REVIEWS))
 
 
@@ -174,14 +200,17 @@ def _performance(spark, root, completed_only):
 
 
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Every categorised product with stock, sales over all statuses and ratings."""
     return _performance(spark, root, completed_only=False)
 
 
 def product_performance_completed(spark: SparkSession, root: str) -> DataFrame:
+    """Every categorised product with stock, completed sales and ratings."""
     return _performance(spark, root, completed_only=True)
 
 
 def reconcile_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose stored total differs from the sum of their lines."""
     return products.reconcile_order_totals(_orders(spark, root), _t(spark, root, S.ORDER_ITEMS))
 
 
@@ -193,38 +222,47 @@ def _retail_tables(spark, root, every_file: bool = False) -> dict[str, DataFrame
 
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated or NULL primary keys in the eight retail tables."""
     return integrity.primary_key_violations(_retail_tables(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs in mandatory columns of the eight retail tables."""
     return integrity.not_null_violations(_retail_tables(spark, root))
 
 
 def check_unique_email(spark: SparkSession, root: str) -> DataFrame:
+    """Customers sharing an email, compared case-sensitively."""
     return integrity.unique_email_violations({S.CUSTOMERS: _t(spark, root, S.CUSTOMERS)})
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """References that match no parent key."""
     return integrity.foreign_key_violations(_retail_tables(spark, root))
 
 
 def check_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose status is not completed, cancelled or returned."""
     return integrity.order_status_violations({S.ORDERS: _orders(spark, root)})
 
 
 def check_positive_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with a quantity of zero or less."""
     return integrity.positive_quantity_violations({S.ORDER_ITEMS: _t(spark, root, S.ORDER_ITEMS)})
 
 
 def check_rating_range(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews rated outside 1 to 5."""
     return integrity.rating_range_violations({S.REVIEWS: _t(spark, root, S.REVIEWS)})
 
 
 def integrity_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every constraint violation of the eight retail tables."""
     return integrity.integrity_violations(_retail_tables(spark, root))
 
 
 def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Products in declared column order, an omitted stock_qty set to 0."""
     return integrity.apply_defaults(_t(spark, root, S.PRODUCTS), S.PRODUCTS)
 
 
@@ -241,20 +279,24 @@ def _feed_inputs(spark, root):
 
 
 def feed_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted or rejected, with the failing rule, for every feed row."""
     return maintenance.feed_decisions(*_feed_inputs(spark, root))
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected feed rows per delivery batch and rule."""
     return maintenance.quarantine_summary(maintenance.classify_feed(*_feed_inputs(spark, root)))
 
 
 def decrement_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Product stock after subtracting the accepted feed lines."""
     feed, items, orders, prods = _feed_inputs(spark, root)
     new_lines = maintenance.accepted_lines(feed, items, orders, prods)
     return maintenance.decrement_stock(prods, new_lines)
 
 
 def recalc_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Order totals after adding the accepted feed lines."""
     feed, items, orders, prods = _feed_inputs(spark, root)
     new_lines = maintenance.accepted_lines(feed, items, orders, prods)
     return maintenance.recalc_order_totals(orders, items, new_lines)
@@ -287,14 +329,17 @@ def _streamed(spark, root, location):
 def stream_ingest_order_items(
     spark: SparkSession, root: str, location: str | None = None
 ) -> DataFrame:
+    """Streams the feed into a warehouse; returns the accepted lines."""
     return feed.accepted_lines(_streamed(spark, root, location))
 
 
 def stream_stock_levels(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Streams the feed into a warehouse; returns the absolute stock levels."""
     return feed.stock_levels(_streamed(spark, root, location))
 
 
 def stream_order_totals(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Streams the feed into a warehouse; returns the order totals."""
     return feed.order_totals(_streamed(spark, root, location))
 
 
@@ -323,6 +368,7 @@ def append_feed_lines(spark: SparkSession, root: str, location: str | None = Non
 
 
 def orders_by_month(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Orders written partitioned by order month, read back."""
     path = location or scratch_path(spark, "orders-by-month")
     layouts.write_orders_by_month(_orders(spark, root), path)
     return layouts.read_orders_by_month(spark, path)
@@ -331,6 +377,7 @@ def orders_by_month(spark: SparkSession, root: str, location: str | None = None)
 def bucketed_order_items(
     spark: SparkSession, root: str, location: str | None = None, buckets: int = 16
 ) -> DataFrame:
+    """Order lines saved as a table bucketed and sorted by order_id, read back."""
     path = location or scratch_path(spark, "order-items-bucketed")
     return layouts.write_key_bucketed(
         _t(spark, root, S.ORDER_ITEMS), "shop_order_items_bucketed", path, buckets
@@ -344,6 +391,7 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_monthly_revenue(spark: SparkSession, root: str, location: str | None = None):
+    """Monthly revenue exported as CSV with a header, read back as text."""
     path = location or scratch_path(spark, "export")
     export.export_report(kpis.monthly_revenue(_orders(spark, root)), path)
     return export.read_export(spark, path)
@@ -357,6 +405,7 @@ def load_dataset(spark: SparkSession, root: str, location: str | None = None) ->
 
 
 def report_suite(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Writes the fifteen standard reports, each to its own folder."""
     out = location or scratch_path(spark, "reports")
     return publishing.report_suite(spark, load_dataset_tables(spark, root, with_feed=False), out)
 
@@ -371,14 +420,17 @@ REVIEWS_PER_ORDER = 0.6
 
 
 def generate_products(spark: SparkSession, root: str) -> DataFrame:
+    """Five generated products per stored category."""
     return generate.generate_products(_t(spark, root, S.CATEGORIES))
 
 
 def generate_employees(spark: SparkSession, root: str) -> DataFrame:
+    """Three to six generated employees per stored store."""
     return generate.generate_employees(_t(spark, root, S.STORES))
 
 
 def generate_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Generated orders (six per stored customer) with their lines."""
     customers_df = _t(spark, root, S.CUSTOMERS)
     n = customers_df.count() * ORDERS_PER_CUSTOMER
     orders, _ = generate.generate_orders(
@@ -392,12 +444,14 @@ def generate_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Generated reviews, 0.6 per generated order."""
     customers_df = _t(spark, root, S.CUSTOMERS)
     n = int(customers_df.count() * ORDERS_PER_CUSTOMER * REVIEWS_PER_ORDER)
     return generate.generate_reviews(customers_df, _t(spark, root, S.PRODUCTS), n)
 
 
 def generate_dataset(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Generates, validates and publishes a whole dataset sized from the stores."""
     stores = _t(spark, root, S.STORES)
     customers_n = stores.count() * CUSTOMERS_PER_STORE
     orders_n = customers_n * ORDERS_PER_CUSTOMER
