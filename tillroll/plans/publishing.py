@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,18 +98,26 @@ def all_reports(ds: Dataset) -> dict[str, DataFrame]:
     }
 
 
-def report_suite(spark: SparkSession, ds: Dataset, out: str) -> DataFrame:
+def report_suite(
+    spark: SparkSession, ds: Dataset, out: str, concurrent_jobs: int = 4
+) -> DataFrame:
     """Writes each report to its own Parquet folder under `out`.
 
     Returns (report, path, row_count), counted from what was written. Each
     report reads only the columns and rows it needs straight from Parquet;
-    the order table is not cached, since at full scale it would not fit.
+    the order table is not cached, since at full scale it would not fit. The
+    reports are independent, so up to `concurrent_jobs` of them are submitted
+    at once and small reports share the cluster instead of queueing.
     """
-    rows = []
-    for name, report in all_reports(ds).items():
-        path = f"{out.rstrip('/')}/{name}"
-        report.write.mode("errorifexists").parquet(path)
-        rows.append((name, path))
+    reports = all_reports(ds)
+    rows = [(name, f"{out.rstrip('/')}/{name}") for name in reports]
+
+    def write(item: tuple[str, str]) -> None:
+        name, path = item
+        reports[name].write.mode("errorifexists").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        list(pool.map(write, rows))
     written = None
     for name, path in rows:
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
