@@ -123,3 +123,14 @@ def test_generation_is_clean_and_partition_invariant(spark, sf0001):
         assert _with_partitions(spark, 3, lambda: build()[name]) == _with_partitions(
             spark, 13, lambda: build()[name]
         )
+
+
+def test_generated_customers_have_unique_emails(spark, sf0001):
+    from tillroll import catalog as C
+
+    people = C.generate_customers(spark, sf0001)
+    stored = scan_table(spark, sf0001, S.CUSTOMERS).count()
+    assert people.count() == stored == people.select("email").distinct().count()
+    tables = {S.CUSTOMERS: people}
+    assert integrity.unique_email_violations(tables).isEmpty()
+    assert integrity.check_not_null(people, S.CUSTOMERS).isEmpty()

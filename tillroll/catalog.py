@@ -429,6 +429,11 @@ def generate_employees(spark: SparkSession, root: str) -> DataFrame:
     return generate.generate_employees(_t(spark, root, S.STORES))
 
 
+def generate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """As many generated customers as are stored, with unique emails and signup dates."""
+    return generate.generate_customers(spark, _t(spark, root, S.CUSTOMERS).count())
+
+
 def generate_orders(spark: SparkSession, root: str) -> DataFrame:
     """Generated orders (six per stored customer) with their lines."""
     customers_df = _t(spark, root, S.CUSTOMERS)
