@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schema as S
-from tillroll.operators.joins import semi_join_by_keys
+from tillroll.operators.joins import semi_join_by_keys, semi_join_sized
 
 VIOLATION_SCHEMA = T.StructType(
     [
@@ -80,6 +80,13 @@ def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
     return _violations(clashing, table, "unique", column, F.col(column))
 
 
+def _orphan_values(child: DataFrame, parent: DataFrame, ref: S.Reference) -> DataFrame:
+    """Distinct non-null reference values of the child that match no parent key."""
+    keys = parent.select(F.col(ref.parent_key).alias(ref.column)).distinct()
+    referencing = child.where(F.col(ref.column).isNotNull()).select(ref.column)
+    return referencing.distinct().join(keys, ref.column, "left_anti")
+
+
 def check_foreign_key(child: DataFrame, parent: DataFrame, ref: S.Reference) -> DataFrame:
     """Child rows whose non-null reference matches no parent key.
 
@@ -129,9 +136,18 @@ def unique_email_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union(
-        [check_foreign_key(tables[r.child], tables[r.parent], r) for r in S.REFERENCES]
+    """All nine references; the orphan key sets are sized together in one job."""
+    orphans = [_orphan_values(tables[r.child], tables[r.parent], r) for r in S.REFERENCES]
+    tagged = _union(
+        [df.select(F.lit(i).alias("_ref")) for i, df in enumerate(orphans)]
     )
+    sizes = {row["_ref"]: row["count"] for row in tagged.groupBy("_ref").count().collect()}
+    frames = []
+    for i, ref in enumerate(S.REFERENCES):
+        referencing = tables[ref.child].where(F.col(ref.column).isNotNull())
+        rows = semi_join_sized(referencing, orphans[i], ref.column, sizes.get(i, 0))
+        frames.append(_violations(rows, ref.child, "foreign_key", ref.column, F.col(ref.column)))
+    return _union(frames)
 
 
 def order_status_violations(tables: dict[str, DataFrame]) -> DataFrame:

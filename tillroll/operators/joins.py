@@ -28,3 +28,11 @@ def semi_join_by_keys(
     distinct = keys.select(on).distinct()
     small = distinct.count() <= max_rows
     return big.join(F.broadcast(distinct) if small else distinct, on, how)
+
+
+def semi_join_sized(
+    big: DataFrame, keys: DataFrame, on: str, size: int, how: str = "left_semi",
+    max_rows: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """Like semi_join_by_keys, for a distinct key set whose size was already counted."""
+    return big.join(F.broadcast(keys) if size <= max_rows else keys, on, how)
