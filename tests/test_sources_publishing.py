@@ -159,3 +159,12 @@ def test_compaction_keeps_rows_and_old_versions(spark, sf001, workdir):
     assert len(after.tables[S.ORDER_ITEMS]) == 1
     assert rows_of(wh.read(S.ORDER_ITEMS, after)) == rows_of(wh.read(S.ORDER_ITEMS, before))
     assert len(wh.version(before.number).tables[S.ORDER_ITEMS]) == 2
+
+
+def test_scan_names_a_missing_column(spark, workdir):
+    # Made-up order lines stored without their price column.
+    spark.createDataFrame(
+        [(1, 1, 1, 2)], "order_item_id long, order_id long, product_id long, quantity long"
+    ).write.parquet(f"{workdir}/shop_order_items.parquet")
+    with pytest.raises(SchemaMismatch, match="shop_order_items: column unit_price is missing"):
+        scan_table(spark, workdir, S.ORDER_ITEMS)
