@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import packing, passages, personal_data, simhash, token_planes, toxicity
+from tillroll.llm import packing, passages, personal_data, quality, simhash, token_planes, toxicity
 from tillroll.session import scratch_path
 
 SEQUENCE_TOKENS = 1024
@@ -74,3 +74,8 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     token_planes.write_tokens(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), path)
     return token_planes.token_digests(spark, path)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return quality.with_quality(_table(spark, root, "documents"))
