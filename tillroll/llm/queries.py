@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import packing, passages, personal_data, quality, simhash, token_planes, toxicity
+from tillroll.llm import packing, passages, personal_data, quality, simhash, token_planes, toxicity, vectors
 from tillroll.session import scratch_path
 
 SEQUENCE_TOKENS = 1024
@@ -79,3 +79,8 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality.with_quality(_table(spark, root, "documents"))
+
+
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding (cosine 0.93 within a label)."""
+    return vectors.near_vectors(_table(spark, root, "embeddings"), min_cosine=0.93)
