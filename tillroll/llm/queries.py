@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import packing, passages, personal_data, quality, simhash, token_planes, toxicity, vectors
+from tillroll.llm import packing, passages, personal_data, quality, simhash, token_planes, toxicity, trie_bpe, vectors
 from tillroll.session import scratch_path
 
 SEQUENCE_TOKENS = 1024
@@ -84,3 +84,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every embedding (cosine 0.93 within a label)."""
     return vectors.near_vectors(_table(spark, root, "embeddings"), min_cosine=0.93)
+
+
+def word_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's lower-case word BPE encoding and of its decoded text."""
+    return trie_bpe.encoding_digests(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
