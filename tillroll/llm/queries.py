@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import packing, passages, personal_data, quality, simhash, token_planes, toxicity, trie_bpe, vectors
+from tillroll.llm import (
+    packing,
+    passages,
+    personal_data,
+    quality,
+    simhash,
+    suffix_tree_lm,
+    token_planes,
+    toxicity,
+    trie_bpe,
+    vectors,
+)
 from tillroll.session import scratch_path
 
 SEQUENCE_TOKENS = 1024
@@ -89,3 +100,8 @@ def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
 def word_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's lower-case word BPE encoding and of its decoded text."""
     return trie_bpe.encoding_digests(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document; a tenth of them is held out of training."""
+    return suffix_tree_lm.text_scores(_table(spark, root, "documents"), training=~toxicity.held_out(10))
