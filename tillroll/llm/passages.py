@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.suffixes import Suffixes, covered
-from tillroll.llm.texts import joined_when_small, stored, text_slices, utf8_texts
+from tillroll.llm.texts import stored, text_slices, utf8_texts
 
 GRAM_BYTES = 64
 # Different windows that one suffix array takes from a single anchor, and their bytes.
@@ -187,7 +187,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
             .agg(F.count("*").alias("copies"), (F.min("window") != F.max("window")).alias("mixed"))
             .where("copies > 1").select("gram", "mixed")
         )
-        shared = stored(anchors.join(shared, "gram"), "shared")
+        # Stored first, so that the join below can split a gram that much of the corpus has.
+        shared = stored(anchors.join(stored(shared, "grams"), "gram"), "shared")
         windows = stored(
             shared.groupBy("gram", "window")
             .agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.max("mixed").alias("mixed")),
@@ -223,7 +224,7 @@ def _by_row(places: DataFrame, *columns: str) -> DataFrame:
 def _with_places(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The texts that have places to look at."""
     source = docs.select("doc_id", _row_key().alias("row"), "text")
-    return joined_when_small(source, stored(places, "places"), "row")
+    return source.join(places, "row")
 
 
 def _with_bytes(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -378,4 +379,4 @@ def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
 def _with_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     spans = repeated_spans(docs, length, keep_first).select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
-    return joined_when_small(docs.withColumn("_row", _row_key()), spans, "_row", "left").drop("_row")
+    return docs.withColumn("_row", _row_key()).join(spans, "_row", "left").drop("_row")

@@ -7,7 +7,6 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.session import scratch_path
 
@@ -50,20 +49,3 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-# Rows of a stored table that a join may broadcast, and the bytes they may take.
-BROADCAST_ROWS = 200_000
-BROADCAST_BYTES = 16 << 20
-
-
-def joined_when_small(big: DataFrame, small: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """`big` joined with a stored table, which is broadcast only after its size is checked.
-
-    Beyond the bound both sides are shuffled, which gives the same rows.
-    """
-    nested = [f.name for f in small.schema if f.dataType.typeName() == "array"]
-    items = sum((F.coalesce(F.size(name), F.lit(0)) for name in nested), F.lit(0))
-    rows, size = small.agg(F.count("*"), F.coalesce(F.sum(items * 32 + 32), F.lit(0))).first()
-    fits = rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
-    return big.join(F.broadcast(small) if fits else small, on, how)
