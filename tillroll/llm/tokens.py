@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words that an encoder remembers; it starts afresh beyond that.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _SPACE_RUN = re.compile(r"\s\s")
 
 
@@ -63,12 +63,16 @@ class WordEncoder:
         firsts = self._whole([words.pop(0) for words in split.values()])
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = set().union(*split.values()).difference(self.known)
+        ids = {i: list(map(self.known.get, words)) for i, words in split.items()}
+        holes = {i: [at for at, found in enumerate(some) if found is None] for i, some in ids.items()}
+        new = {split[i][at] for i, some in holes.items() for at in some}
         for end in new.intersection(("", "\n")):  # white space at the end of a text
             self.known[end] = self._whole([end or " "])[0]
-        self._learn(new.difference(self.known))
+        self._learn(new.difference(("", "\n")))
         for (i, words), first in zip(split.items(), firsts, strict=True):
-            out[i] = first + b"".join(map(self.known.__getitem__, words))
+            for at in holes[i]:
+                ids[i][at] = self.known[words[at]]
+            out[i] = first + b"".join(ids[i])
         return [out[i] for i in range(len(texts))]
 
 

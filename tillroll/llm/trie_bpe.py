@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from tillroll.llm.texts import string_texts, text_slices
 
 # Words whose encoding a Python worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 _WORD = regex.compile(r"\S+")
 # A stop or comma after another sign forms one piece with it.
 _MARK_RUN = regex.compile(r"(?:[^\w\s]|_)[.,]")
@@ -167,12 +167,8 @@ class TrieEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
             self._beside.clear()
-        new = set()
-        for some in words:
-            for i, found in enumerate(some):
-                if i % 2 == 0:
-                    new.update(found)
-        self._learn(list(new.difference(self.known)))
+        new = {w for some in words for found in some[::2] for w in found if w not in self.known}
+        self._learn(list(new))
         added = {token: (str(number), token) for token, number in self.added.items()}
         return [
             [pair for i, found in enumerate(some) for pair in ([added[found[0]]] if i % 2 else map(self.known.__getitem__, found))]
