@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words that an encoder remembers; it starts afresh beyond that.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 _SPACE_RUN = re.compile(r"\s\s")
 
 
