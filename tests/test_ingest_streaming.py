@@ -12,7 +12,8 @@ from tillroll import catalog as C
 from tillroll import schema as S
 from tillroll.operators import maintenance as M
 from tillroll.plans import ingest
-from tillroll.sources.tables import scan_table
+from tillroll.sources.store import CommitConflict
+from tillroll.sources.tables import scan_table, table_path
 from tillroll.streaming import feed
 
 
@@ -69,7 +70,7 @@ def test_stream_equals_batch_across_restarts(spark, sf0001, workdir):
     # Two files per trigger, stopped after the first run and restarted.
     query = feed.start_feed_stream(spark, landing, wh, checkpoint, max_files_per_trigger=2)
     query.awaitTermination()
-    writer = feed.epoch_writer(wh)
+    writer = feed.epoch_writer(wh, checkpoint)
     before = wh.version().number
     # A replayed epoch that was already published is skipped.
     writer(spark.read.schema(S.SCHEMAS[S.ITEM_FEED]).parquet(landing), 0)
@@ -80,7 +81,7 @@ def test_stream_equals_batch_across_restarts(spark, sf0001, workdir):
     assert_same(feed.accepted_lines(wh), con, M.ACCEPTED_LINES_SQL)
     assert_same(feed.stock_levels(wh), con, M.DECREMENT_STOCK_SQL)
     assert_same(feed.order_totals(wh), con, M.RECALC_ORDER_TOTALS_SQL)
-    assert wh.version().meta["last_epoch"] >= 1
+    assert wh.version().meta["last_epochs"][checkpoint] >= 1
     assert os.path.isdir(checkpoint)
 
 
@@ -148,3 +149,48 @@ def test_stream_refuses_rows_arriving_out_of_delivery_order(spark, sf0001, workd
     feed.flush(wh)
     accepted = {r.order_item_id for r in feed.accepted_lines(wh).collect()}
     assert accepted == {10**12, 10**12 + 1}
+
+
+def test_a_new_checkpoint_and_a_batch_in_halves_lose_no_row(spark, sf0001, workdir):
+    the_feed = scan_table(spark, sf0001, S.ITEM_FEED)
+    streamed = ingest.open_warehouse(spark, f"{workdir}/streamed")
+    ingest.register_base(streamed, sf0001)
+    for half, rows in (("a", the_feed.where("batch_id < 300")), ("b", the_feed.where("batch_id >= 300"))):
+        rows.write.parquet(f"{workdir}/{half}")
+        feed.run_to_end(spark, f"{workdir}/{half}", streamed, f"{workdir}/checkpoint-{half}")
+    assert ingest.decisions_of(streamed).count() == the_feed.count()
+
+    halves = ingest.open_warehouse(spark, f"{workdir}/halves")
+    ingest.register_base(halves, sf0001)
+    ingest.ingest_feed(halves, the_feed.where("order_item_id % 2 = 0"))
+    ingest.ingest_feed(halves, the_feed)
+    assert ingest.decisions_of(halves).count() == the_feed.count()
+
+
+def test_orders_carry_new_totals_until_they_are_replaced(spark, sf0001, workdir):
+    wh = ingest.open_warehouse(spark, f"{workdir}/wh")
+    wh.register({t: table_path(sf0001, t) for t in S.RETAIL_TABLES})
+    loaded = rows_of(wh.read(S.ORDERS))
+    C.register_views(spark, sf0001, wh.root)
+    before = rows_of(spark.table("customer_ltv"))
+    ingest.ingest_feed(wh, scan_table(spark, sf0001, S.ITEM_FEED))
+    assert rows_of(wh.read(S.ORDERS)) == rows_of(ingest.current_orders(wh)) != loaded
+    assert rows_of(C.register_views(spark, sf0001, wh.root)) != before
+    lines = wh.read(S.ORDER_ITEMS).count()
+    wh.register({t: table_path(sf0001, t) for t in S.RETAIL_TABLES})
+    assert rows_of(wh.read(S.ORDERS)) == loaded
+    ingest.ingest_feed(wh, scan_table(spark, sf0001, S.ITEM_FEED))
+    assert wh.read(S.ORDER_ITEMS).count() == lines
+
+
+def test_an_unfinished_commit_stays_invisible(spark, sf0001, workdir, monkeypatch):
+    wh = ingest.open_warehouse(spark, f"{workdir}/wh")
+    first = ingest.register_base(wh, sf0001)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(wh, "_publish", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            wh.commit()
+    assert wh.version() == first
+    assert wh.commit().number == first.number + 1
+    with pytest.raises(CommitConflict):
+        wh.commit(base=first)

@@ -384,9 +384,16 @@ def bucketed_order_items(
     )
 
 
-def register_views(spark: SparkSession, root: str) -> DataFrame:
-    """Registers customer_ltv and product_performance, then reads customer_ltv by name."""
-    publishing.register_views(load_dataset_tables(spark, root, with_feed=False))
+def register_views(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Registers customer_ltv and product_performance on published tables, then reads customer_ltv by name.
+
+    `location` is a warehouse that already has the tables; without it the stored
+    ones are published in a new one, uncopied.
+    """
+    wh = ingest.open_warehouse(spark, location or scratch_path(spark, "views"))
+    if not wh.versions():
+        wh.register({t: table_path(root, t) for t in S.RETAIL_TABLES})
+    publishing.register_views(publishing.dataset_of(wh))
     return spark.sql("SELECT * FROM customer_ltv")
 
 

@@ -4,9 +4,8 @@ Each run judges the pending feed rows against the latest published version,
 then publishes in one commit: the accepted lines appended to the order lines,
 the products with their new stock levels, the recomputed totals of the
 touched orders, and every feed row's decision (the rejected ones are the
-quarantine). The commit records the last delivery batch applied, so a run
-that stops before committing leaves nothing visible and the next run redoes
-it; a run after a commit skips what was applied.
+quarantine). A run that stops before committing leaves nothing visible and the
+next run redoes it; a run after a commit skips the rows that have a decision.
 
 Order totals are kept as an append-only table of overrides rather than by
 rewriting the whole order table for every batch: ``current_orders`` applies
@@ -15,7 +14,7 @@ the latest override of each order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,14 +47,33 @@ INGEST_SCHEMAS = {
 }
 
 
-def open_warehouse(spark, root: str) -> Warehouse:
-    return Warehouse(spark, root, INGEST_SCHEMAS)
+class RetailWarehouse(Warehouse):
+    """A warehouse whose orders always carry their latest recomputed totals."""
+
+    derived = {
+        S.ORDERS: ((ORDER_TOTALS,), ()),
+        S.ORDER_ITEMS: ((FEED_DECISIONS, FEED_PENDING), ("last_batch", "last_epochs")),
+    }
+
+    def read(self, table: str, version: Version | None = None) -> DataFrame:
+        version = version or self.version()
+        if table == S.ORDERS and version.tables.get(ORDER_TOTALS):
+            return current_orders(self, version)
+        return super().read(table, version)
+
+    def loaded_orders(self, version: Version) -> DataFrame:
+        """The orders as they were loaded, without recomputed totals."""
+        return super().read(S.ORDERS, version)
+
+
+def open_warehouse(spark, root: str) -> RetailWarehouse:
+    return RetailWarehouse(spark, root, INGEST_SCHEMAS)
 
 
 def current_orders(wh: Warehouse, version: Version | None = None) -> DataFrame:
     """Orders with each order's latest total override applied; repeats kept."""
     version = version or wh.version()
-    orders = wh.read(S.ORDERS, version)
+    orders = wh.loaded_orders(version)
     updates = wh.read(ORDER_TOTALS, version)
     latest = updates.groupBy("order_id").agg(
         F.max_by("total_amount", "version").alias("_new_total")
@@ -77,7 +95,7 @@ def current_order_totals(wh: Warehouse, version: Version | None = None) -> DataF
     latest = updates.groupBy("order_id").agg(
         F.max_by("total_amount", "version").alias("_new_total")
     )
-    return wh.read(S.ORDERS, version).join(latest, "order_id", "left").select(
+    return wh.loaded_orders(version).join(latest, "order_id", "left").select(
         "order_id",
         F.coalesce(F.col("_new_total"), F.col("total_amount").cast(T.DecimalType(38, 2))).alias(
             "total_amount"
@@ -85,16 +103,23 @@ def current_order_totals(wh: Warehouse, version: Version | None = None) -> DataF
     )
 
 
-def pending_rows(feed: DataFrame, version: Version) -> DataFrame:
-    """Feed rows of batches after the last applied one.
+def pending_rows(wh: Warehouse, feed: DataFrame, version: Version) -> DataFrame:
+    """Feed rows that no earlier run has judged.
 
-    Rows without a batch id cannot be ordered; they are judged (and rejected
-    as not_null) with the first run only.
+    Rows are matched with the stored decisions by delivery batch and line id, so
+    the rest of a batch that was delivered in parts is still applied. Where only
+    some copies of a line were judged, the remaining number of copies is pending.
     """
-    last = version.meta.get("last_batch")
-    if last is None:
+    if not version.tables.get(FEED_DECISIONS):
         return feed
-    return feed.where(F.col("batch_id") > F.lit(last))
+    key = ["batch_id", "order_item_id"]
+    judged = wh.read(FEED_DECISIONS, version).groupBy(*key).agg(F.count("*").alias("_judged"))
+    judged = judged.select(*(F.col(c).alias(f"_{c}") for c in key), "_judged")
+    same = feed["batch_id"].eqNullSafe(judged["_batch_id"]) & feed["order_item_id"].eqNullSafe(judged["_order_item_id"])
+    known = feed.join(judged, same, "left")
+    partly = Window.partitionBy(*key).orderBy(*feed.columns)
+    rest = known.where("_judged is not null").withColumn("_copy", F.row_number().over(partly)).where("_copy > _judged")
+    return known.where("_judged is null").select(*feed.columns).unionByName(rest.select(*feed.columns))
 
 
 def apply_batch(
@@ -109,7 +134,7 @@ def apply_batch(
     """
     base = wh.version()
     items = wh.read(S.ORDER_ITEMS, base)
-    orders = wh.read(S.ORDERS, base)
+    orders = wh.loaded_orders(base)
     products = wh.read(S.PRODUCTS, base)
 
     # The decisions are written once and every effect is derived from that
@@ -150,7 +175,7 @@ def ingest_feed(wh: Warehouse, feed: DataFrame, batches_per_commit: int | None =
     The result does not depend on how the batches are grouped into commits.
     """
     version = wh.version()
-    pending = pending_rows(feed, version)
+    pending = pending_rows(wh, feed, version)
     if not batches_per_commit:
         return apply_batch(wh, pending)
     batch_ids = [
@@ -163,7 +188,7 @@ def ingest_feed(wh: Warehouse, feed: DataFrame, batches_per_commit: int | None =
     for start in range(0, len(batch_ids), batches_per_commit):
         chunk = batch_ids[start : start + batches_per_commit]
         rows = pending.where(F.col("batch_id").between(chunk[0], chunk[-1]))
-        if start == 0 and version.meta.get("last_batch") is None:
+        if start == 0:
             rows = rows.unionByName(pending.where(F.col("batch_id").isNull()))
         apply_batch(wh, rows)
     return wh.version()

@@ -34,7 +34,7 @@ def load_dataset(
         return violations, None
     if parts is None:
         parts = {t: wh.write_part(t, tables[t], check_types=True) for t in S.RETAIL_TABLES}
-    return violations, wh.commit(replace={t: [parts[t]] for t in S.RETAIL_TABLES})
+    return violations, wh.commit(replace={t: [parts[t]] for t in S.RETAIL_TABLES}, restart=True)
 
 
 def load_from_folder(wh: Warehouse, root: str) -> tuple[DataFrame, Version | None]:
@@ -129,7 +129,6 @@ def report_suite(
 
 # Reference SQL over tables registered under their stored names.
 LOAD_DATASET_SQL = integrity.INTEGRITY_VIOLATIONS_SQL
-REGISTER_VIEWS_SQL = customers.CUSTOMER_LTV_SQL
 REPLACE_CUSTOMERS_SQL = "SELECT * FROM shop_customers"
 SCAN_ORDER_ITEMS_SQL = "SELECT * FROM shop_order_items"
 APPEND_FEED_LINES_SQL = """
