@@ -63,6 +63,34 @@ def test_weighted_sampling_follows_weights(spark):
         assert abs(counts[k] / 20000 - w / total) < 0.02
 
 
+def test_tiny_weights_are_drawn_in_proportion(spark):
+    # Made-up weights: far below any fixed precision, and spread over many magnitudes.
+    rows = spark.createDataFrame(
+        [(1, 1e-9), (2, 3e-9), (3, 1e-300), (4, None), (5, float("nan")), (6, float("inf")), (7, -1.0)],
+        "k long, weight double",
+    )
+    draws = spark.range(1, 20001).withColumnRenamed("id", "draw")
+    picked = sampling.sample_weighted(rows, "k", "weight", draws, "draw", 7)
+    counts = Counter(r.k for r in picked.collect())
+    assert set(counts) == {1, 2} and sum(counts.values()) == 20000
+    assert abs(counts[1] / 20000 - 0.25) < 0.02
+    with pytest.raises(ValueError, match="positive weight"):
+        sampling.sample_weighted(rows.where("k = 4"), "k", "weight", draws, "draw", 7)
+
+
+def test_a_row_with_a_third_of_the_weight_is_spread_over_join_keys(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "DRAWS_PER_COPY", 100)
+    # Made-up rows: the first weighs half as much as all others together.
+    n = 200_000
+    rows = spark.range(n).select(
+        F.col("id").alias("k"), F.when(F.col("id") == 0, (n - 1) / 2).otherwise(1.0).alias("weight")
+    )
+    draws = spark.range(30_000).withColumnRenamed("id", "draw")
+    picked = sampling.sample_weighted(rows, "k", "weight", draws, "draw", 3).cache()
+    assert picked.count() == picked.select("draw").distinct().count() == 30_000
+    assert abs(picked.where("k = 0").count() / 30_000 - 1 / 3) < 0.02
+
+
 def test_group_member_is_uniform_within_group_or_null(spark):
     rows = spark.range(1, 3001).select(F.col("id").alias("r"), (F.col("id") % 3).alias("g"))
     # Made-up members: group 0 has three, group 1 has one, group 2 none.
@@ -94,6 +122,16 @@ def test_distinct_picks_are_distinct_and_cover_the_pool(spark):
     assert {r["count"] for r in small} == {2}
 
 
+def test_more_distinct_picks_than_one_digest_holds(spark):
+    rows = spark.range(500).withColumnRenamed("id", "r")
+    pool = spark.range(100, 130).withColumnRenamed("id", "p")
+    out = sampling.sample_distinct_per_row(rows, pool, "p", 20, "r", 11)
+    counts = out.groupBy("r").agg(F.count("*").alias("n"), F.countDistinct("p").alias("d")).collect()
+    assert len(counts) == 500 and {(c.n, c.d) for c in counts} == {(20, 20)}
+    hits = {r.p: r["count"] for r in out.groupBy("p").count().collect()}
+    assert len(hits) == 30 and min(hits.values()) > 280 and max(hits.values()) < 390
+
+
 def test_categorical_proportions(spark):
     df = spark.range(0, 50000).withColumn(
         "s", categorical(uniform(42, "status", "id"), generate.STATUSES, generate.STATUS_WEIGHTS)

@@ -24,7 +24,7 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     return F.conv(F.substring(digest, 1, 13), 16, 10).cast("long") / F.lit(_SCALE)
 
 
-MAX_SLICES = 9  # a SHA-512 digest has 128 hex digits: nine 13-digit slices
+DIGEST_SLICES = 9  # a SHA-512 digest has 128 hex digits: nine 13-digit slices
 
 
 def digest(seed: int, purpose: str, *keys: Column | str) -> Column:
@@ -36,9 +36,9 @@ def digest(seed: int, purpose: str, *keys: Column | str) -> Column:
 
 
 def uniform_slice(hex_digest: Column, i: int) -> Column:
-    """The i-th independent uniform in [0, 1) of a digest (i < MAX_SLICES)."""
-    if not 0 <= i < MAX_SLICES:
-        raise ValueError(f"a digest holds {MAX_SLICES} draws, asked for draw {i}")
+    """The i-th independent uniform in [0, 1) of a digest (i < DIGEST_SLICES)."""
+    if not 0 <= i < DIGEST_SLICES:
+        raise ValueError(f"a digest holds {DIGEST_SLICES} draws, asked for draw {i}")
     chunk = F.substring(hex_digest, 1 + 13 * i, 13)
     return F.conv(chunk, 16, 10).cast("long") / F.lit(_SCALE)
 

@@ -6,15 +6,18 @@ gives the same rows whatever the partitioning or cluster size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.random import categorical, digest, uniform, uniform_slice
+from tillroll.functions.random import DIGEST_SLICES, categorical, digest, uniform, uniform_slice
 from tillroll.operators.ranking import with_position, with_prefix_sum
 
-TICKETS_PER_UNIT = 1 << 20  # weights are resolved to integer tickets at this precision
+TICKETS = 1 << 24  # a row's least number of tickets: weights are exact to this precision
+DRAWS_PER_COPY = 100_000  # expected draws that one copy of a heavily weighted row answers
 
 
 def sample_categorical(
@@ -25,6 +28,35 @@ def sample_categorical(
     return df.withColumn(out, categorical(uniform(seed, purpose, key), labels, weights))
 
 
+def _weight_classes(ranged: DataFrame, draws: int) -> dict[str, list]:
+    """What a draw needs to know of each weight class, as parallel lists.
+
+    A class holds the weights within a factor of two of each other, so there are
+    never more than the 2,100 exponents of a double. Light classes come first:
+    their share of the line of draws lies near zero, where doubles are dense.
+    """
+    rows = (
+        ranged.groupBy("_class")
+        .agg(F.min("_start").alias("start"), F.sum("_tickets").alias("tickets"))
+        .orderBy("_class")
+        .collect()
+    )
+    if not rows:
+        raise ValueError("sample_weighted needs at least one row with positive weight")
+    heaviest = rows[-1]["_class"]
+    scale = [2.0 ** (r["_class"] - heaviest) for r in rows]
+    total = math.fsum(r["tickets"] * s for r, s in zip(rows, scale))
+    shares = [r["tickets"] * s / total for r, s in zip(rows, scale)]
+    top_share = [2 * TICKETS * s / total for s in scale]
+    return {
+        "class": [r["_class"] for r in rows],
+        "start": [r["start"] for r in rows],
+        "tickets": [r["tickets"] for r in rows],
+        "upper": list(accumulate(shares)),
+        "copies": [max(1, math.ceil(draws * min(1.0, t) / DRAWS_PER_COPY)) for t in top_share],
+    }
+
+
 def sample_weighted(
     rows: DataFrame,
     key: str,
@@ -36,32 +68,54 @@ def sample_weighted(
 ) -> DataFrame:
     """For each row of `draws`, picks a row of `rows` with probability proportional to `weight`.
 
-    Draws are with replacement. Weights become integer tickets; a distributed
-    prefix sum gives each row its ticket interval [start, end). A draw's
-    ticket x is matched by an equi-join on a coarse bucket of the ticket line
-    (each row is listed under every bucket its interval touches, about one
-    bucket per row on average, so even a row holding a third of all tickets
-    only adds buckets, never a hot key), then filtered to start <= x < end.
+    Draws are with replacement. Weights that are NULL, zero, negative or not
+    finite are never drawn; no positive weight is too small.
+
+    A draw first picks a class of similar weights, then a ticket of that class.
+    Every row holds between TICKETS and twice as many tickets, so a distributed
+    prefix sum gives it an interval that touches at most three buckets of the
+    ticket line, and an equi-join on the bucket finds the row. Rows that expect
+    many draws are listed in several copies and their draws are dealt over them,
+    so no join key gathers the draws of a row with a third of the weight.
     Returns the draws' columns plus the chosen row's columns.
     """
-    tickets = rows.withColumn(
-        "_tickets", F.floor(F.col(weight).cast("double") * TICKETS_PER_UNIT).cast("long")
-    ).where(F.col("_tickets") > 0)
-    ranged = with_prefix_sum(tickets, [F.col(key).asc()], "_tickets", "_start")
-    ranged = ranged.withColumn("_end", F.col("_start") + F.col("_tickets"))
-    totals = ranged.agg(F.max("_end").alias("total"), F.count(F.lit(1)).alias("n")).first()
-    if totals is None or not totals["total"]:
-        raise ValueError("sample_weighted needs at least one row with positive weight")
-    width = max(1, -(-int(totals["total"]) // int(totals["n"])))
-    listed = ranged.withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.floor(F.col("_start") / width), F.floor((F.col("_end") - 1) / width))),
+    w = F.col(weight).cast("double")
+    exponent = F.least(F.floor(F.log2(w)), F.lit(1023)).cast("int")
+    tickets = (
+        rows.where((w > 0) & (w < float("inf")))
+        .withColumn("_class", exponent)
+        .withColumn("_tickets", F.floor(w / F.pow(F.lit(2.0), F.col("_class")) * TICKETS).cast("long"))
+    )
+    order = [F.col("_class").asc(), F.col(key).asc(), F.xxhash64(*rows.columns).asc()]
+    ranged = with_prefix_sum(tickets, order, "_tickets", "_start")
+    classes = _weight_classes(ranged, draws.count())
+    of_class = {name: F.lit(values) for name, values in classes.items()}
+
+    copies = F.element_at(of_class["copies"], F.array_position(of_class["class"], F.col("_class")).cast("int"))
+    first, last = F.col("_start"), F.col("_start") + F.col("_tickets") - 1
+    listed = (
+        ranged.withColumn("_end", last)
+        .withColumn("_bucket", F.explode(F.sequence(F.floor(first / TICKETS), F.floor(last / TICKETS))))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    )
+
+    h = digest(seed, purpose, draw_key)
+    # Two slices give a uniform whose precision is relative, down to 2^-104.
+    fine = uniform_slice(h, 0) + uniform_slice(h, 1) / F.lit(float(2**52))
+    below = F.size(F.filter(F.lit(classes["upper"][:-1]), lambda bound: bound <= F.col("_u"))) + 1
+    picked = draws.withColumn("_u", fine).withColumn("_nth", below if len(classes["upper"]) > 1 else F.lit(1))
+    of_draw = {name: F.element_at(values, F.col("_nth")) for name, values in of_class.items()}
+    offset = F.floor(uniform_slice(h, 2) * of_draw["tickets"].cast("double")).cast("long")
+    picked = (
+        picked.withColumn("_x", of_draw["start"] + F.least(offset, of_draw["tickets"] - 1))
+        .withColumn("_bucket", F.floor(F.col("_x") / TICKETS))
+        .withColumn("_class", of_draw["class"])
+        .withColumn("_copy", F.floor(uniform_slice(h, 3) * of_draw["copies"]).cast("int"))
     )
-    ticket = F.floor(uniform(seed, purpose, draw_key) * F.lit(float(totals["total"]))).cast("long")
-    picks = draws.withColumn("_x", ticket).withColumn("_bucket", F.floor(F.col("_x") / width))
-    matched = picks.join(listed.drop(*[c for c in draws.columns if c in listed.columns]), "_bucket")
-    return matched.where((F.col("_start") <= F.col("_x")) & (F.col("_x") < F.col("_end"))).drop(
-        "_bucket", "_x", "_start", "_end", "_tickets"
+    chosen = listed.drop(*[c for c in draws.columns if c in listed.columns])
+    matched = picked.join(chosen, ["_class", "_bucket", "_copy"])
+    return matched.where(F.col("_x").between(F.col("_start"), F.col("_end"))).select(
+        *draws.columns, *[c for c in rows.columns if c not in draws.columns]
     )
 
 
@@ -117,19 +171,21 @@ def with_distinct_picks(
     The array has `max_k` slots: the k picks first, then NULLs.
 
     For j from size - k to size - 1, draw t uniform in [0, j]; keep t unless it
-    was already picked, else keep j. Every k-subset is equally likely. All
-    draws of a row come from one digest, and each step is its own column, so
-    the plan stays small and inside generated code. `max_k` is at most 9.
+    was already picked, else keep j. Every k-subset is equally likely. One
+    digest gives nine draws of a row, and each step is its own column, so
+    the plan stays small and, for small k, inside generated code.
     """
     df = (
         df.withColumn("_k", F.least(k, size).cast("long"))
         .withColumn("_size", size)
-        .withColumn("_h", digest(seed, purpose, row_key))
     )
     names: list[str] = []
     for i in range(max_k):
+        block, place = divmod(i, DIGEST_SLICES)
+        if place == 0:
+            df = df.withColumn("_h", digest(seed, f"{purpose}/{block}" if block else purpose, row_key))
         j = (F.col("_size") - F.col("_k") + i).cast("long")
-        draw = uniform_slice(F.col("_h"), i) * (j + 1).cast("double")
+        draw = uniform_slice(F.col("_h"), place) * (j + 1).cast("double")
         df = df.withColumn("_t", F.when(F.lit(i) < F.col("_k"), F.floor(draw).cast("long")))
         chosen = F.col("_t")
         if names:
