@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schema as S
-from tillroll.operators.joins import semi_join_by_keys, semi_join_sized
+from tillroll.operators.joins import key_stats, semi_join_by_keys, semi_join_sized
+from tillroll.session import checkpoint_dir
 
 VIOLATION_SCHEMA = T.StructType(
     [
@@ -95,10 +96,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, ref: S.Reference) ->
     then pick the child rows, broadcast after a size check, so the child
     table itself is never shuffled for the check.
     """
-    referencing = child.where(F.col(ref.column).isNotNull())
-    keys = parent.select(F.col(ref.parent_key).alias(ref.column)).distinct()
-    orphan_values = referencing.select(ref.column).distinct().join(keys, ref.column, "left_anti")
-    orphans = semi_join_by_keys(referencing, orphan_values, ref.column)
+    orphans = semi_join_by_keys(child, _orphan_values(child, parent, ref), ref.column)
     return _violations(orphans, ref.child, "foreign_key", ref.column, F.col(ref.column))
 
 
@@ -136,16 +134,21 @@ def unique_email_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """All nine references; the orphan key sets are sized together in one job."""
-    orphans = [_orphan_values(tables[r.child], tables[r.parent], r) for r in S.REFERENCES]
-    tagged = _union(
-        [df.select(F.lit(i).alias("_ref")) for i, df in enumerate(orphans)]
-    )
-    sizes = {row["_ref"]: row["count"] for row in tagged.groupBy("_ref").count().collect()}
+    """All nine references; one job finds and stores the orphan keys of all of them."""
+    tagged = [
+        _orphan_values(tables[r.child], tables[r.parent], r).select(
+            F.lit(i).alias("_ref"), F.col(r.column).alias("_key")
+        )
+        for i, r in enumerate(S.REFERENCES)
+    ]
+    orphans = _union(tagged)
+    checkpoint_dir(orphans.sparkSession)
+    orphans = orphans.checkpoint()
+    stats = {row["_ref"]: row for row in orphans.groupBy("_ref").agg(*key_stats("_key")).collect()}
     frames = []
     for i, ref in enumerate(S.REFERENCES):
-        referencing = tables[ref.child].where(F.col(ref.column).isNotNull())
-        rows = semi_join_sized(referencing, orphans[i], ref.column, sizes.get(i, 0))
+        keys = orphans.where(F.col("_ref") == i).select(F.col("_key").alias(ref.column))
+        rows = semi_join_sized(tables[ref.child], keys, ref.column, stats.get(i))
         frames.append(_violations(rows, ref.child, "foreign_key", ref.column, F.col(ref.column)))
     return _union(frames)
 

@@ -3,36 +3,69 @@
 Adaptive execution turns a join into a broadcast join once a side turns out
 small, but by then the big side's shuffle has usually been written already.
 When a filter side is derived from a small input (orphan keys, a feed batch's
-ids, the orders a batch touches), its size is checked first and only then
-broadcast; beyond the bound the ordinary shuffled join runs.
+ids, the orders a batch touches), its size in bytes is checked first and only
+then broadcast; beyond the bound the ordinary shuffled join runs. The smallest
+and largest key also become a range filter on the big side, so Parquet
+statistics skip the row groups that cannot match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Rows of keys that may be broadcast: a few tens of megabytes of ids.
-MAX_BROADCAST_KEYS = 2_000_000
+# Key sets up to this size are broadcast; each key counts its text and a fixed overhead.
+MAX_BROADCAST_BYTES = 64 << 20
+KEY_OVERHEAD_BYTES = 24
 
 
-def semi_join_by_keys(
-    big: DataFrame, keys: DataFrame, on: str, how: str = "left_semi", max_rows: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """`big` semi (or anti) joined with a key set, broadcasting the keys when few enough.
+def key_stats(on: str) -> list[Column]:
+    """Aggregates that describe a distinct key set: its bytes, smallest and largest key."""
+    text_bytes = F.coalesce(F.octet_length(F.col(on).cast("string")), F.lit(0))
+    return [
+        F.coalesce(F.sum(text_bytes + KEY_OVERHEAD_BYTES), F.lit(0)).alias("bytes"),
+        F.min(on).alias("lo"),
+        F.max(on).alias("hi"),
+    ]
 
-    The key set is counted first; the count is the size check that decides
-    between a map-only broadcast join and a shuffled one. Key sets here are
-    deterministic (no sampling), so evaluating one twice gives the same keys.
+
+def _sized(keys: DataFrame, stats: Row | None) -> DataFrame:
+    small = stats is None or stats["bytes"] <= MAX_BROADCAST_BYTES
+    return F.broadcast(keys) if small else keys
+
+
+def _in_range(table: DataFrame, on: str, stats: Row | None) -> DataFrame:
+    if stats is None or stats["lo"] is None:
+        return table
+    return table.where(F.col(on).between(F.lit(stats["lo"]), F.lit(stats["hi"])))
+
+
+def semi_join_sized(big: DataFrame, keys: DataFrame, on: str, stats: Row | None) -> DataFrame:
+    """`big` rows whose `on` is among the distinct `keys`, whose `key_stats` are known.
+
+    `stats` is None for an empty key set.
+    """
+    return _in_range(big, on, stats).join(_sized(keys, stats), on, "left_semi")
+
+
+def semi_join_by_keys(big: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """`big` rows whose `on` is among `keys`.
+
+    The key set is measured first, which decides between a map-only broadcast
+    join and a shuffled one. Key sets here are deterministic (no sampling), so
+    evaluating one twice gives the same keys.
     """
     distinct = keys.select(on).distinct()
-    small = distinct.count() <= max_rows
-    return big.join(F.broadcast(distinct) if small else distinct, on, how)
+    return semi_join_sized(big, distinct, on, distinct.agg(*key_stats(on)).first())
+
 
+def known_keys(rows: DataFrame, table: DataFrame, on: str, flag: str) -> DataFrame:
+    """The distinct `on` keys of `rows` that `table` has too, with a true column `flag`.
 
-def semi_join_sized(
-    big: DataFrame, keys: DataFrame, on: str, size: int, how: str = "left_semi",
-    max_rows: int = MAX_BROADCAST_KEYS,
-) -> DataFrame:
-    """Like semi_join_by_keys, for a distinct key set whose size was already counted."""
-    return big.join(F.broadcast(keys) if size <= max_rows else keys, on, how)
+    Meant to be joined back to `rows`: it is marked for broadcast when small, so a
+    small `rows` shuffles neither side and a key on many rows stays spread out.
+    """
+    keys = rows.select(on).where(F.col(on).isNotNull()).distinct()
+    stats = keys.agg(*key_stats(on)).first()
+    known = semi_join_sized(table.select(on), keys, on, stats).distinct()
+    return _sized(known.withColumn(flag, F.lit(True)), stats)
