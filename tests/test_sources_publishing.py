@@ -94,7 +94,16 @@ def test_orders_by_month_prunes_partitions(spark, sf001, workdir):
     assert {r.order_month for r in march.select("order_month").distinct().collect()} == {"2025-03"}
     plan = march._jdf.queryExecution().executedPlan().toString()
     pruning = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
-    assert "order_month" in pruning and "2025-03" in pruning
+    assert "order_date" in pruning and "2025-03" in pruning
+
+
+def test_plain_date_and_month_filters_read_only_their_folders(spark, sf001, workdir):
+    orders = C.orders_by_month(spark, sf001, f"{workdir}/m")
+    for column, value in (("order_date", "2025-03-05"), ("order_month", "2025-03")):
+        some = orders.where(F.col(column) == value)
+        plan = some._jdf.queryExecution().executedPlan().toString()
+        pruning = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+        assert column in pruning and not some.isEmpty()
 
 
 def test_bucketed_lines_group_and_join_without_moving(spark, sf001, workdir):
@@ -102,6 +111,8 @@ def test_bucketed_lines_group_and_join_without_moving(spark, sf001, workdir):
     assert_same(table, duck(sf001), layouts.BUCKETED_ORDER_ITEMS_SQL)
     grouped = table.groupBy("order_id").agg(F.sum("quantity"))
     assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    files = [f for f in os.listdir(f"{workdir}/b") if f.endswith(".parquet")]
+    assert len(files) == 8
 
 
 def test_export_replaces_earlier_and_reads_back(spark, sf001, workdir):

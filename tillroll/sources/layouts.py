@@ -1,7 +1,7 @@
 """Physical layouts that save work for later readers.
 
-* Orders partitioned by order month: a date filter reads only the months it
-  needs (partition pruning).
+* Orders partitioned by order month and, within it, by order date: a filter
+  on either column reads only the folders it needs (partition pruning).
 * Order lines bucketed and sorted by order_id: joins and groupings on
   order_id reuse the bucket layout instead of shuffling the line table.
 """
@@ -17,6 +17,10 @@ from pyspark.sql import types as T
 from tillroll import schema as S
 from tillroll.functions.dates import month_label
 
+# A bucket of order lines is then about 100 MB of Parquet.
+ROWS_PER_BUCKET = 10_000_000
+LEAST_BUCKETS = 16
+
 ORDER_MONTH = "order_month"
 ORDERS_BY_MONTH_SCHEMA = T.StructType(
     list(S.SCHEMAS[S.ORDERS].fields) + [T.StructField(ORDER_MONTH, T.StringType(), True)]
@@ -26,15 +30,16 @@ ORDERS_BY_MONTH_SCHEMA = T.StructType(
 def write_orders_by_month(orders: DataFrame, path: str, max_records_per_file: int = 5_000_000):
     """Writes orders under one folder per order month (NULL dates under a NULL month).
 
-    Rows are range-partitioned on (month, order_id) first, so a busy month is
-    spread over several tasks and every task writes few files.
+    A month's folder holds one folder per day, so that plain filters on
+    order_date prune too. Rows are range-partitioned on (date, order_id) first:
+    a busy day is spread over several tasks and every task writes few files.
     """
     with_month = orders.withColumn(ORDER_MONTH, month_label("order_date"))
     (
-        with_month.repartitionByRange(ORDER_MONTH, "order_id")
+        with_month.repartitionByRange("order_date", "order_id")
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(ORDER_MONTH)
+        .partitionBy(ORDER_MONTH, "order_date")
         .parquet(path)
     )
 
@@ -45,25 +50,28 @@ def read_orders_by_month(
     start: dt.date | None = None,
     end: dt.date | None = None,
 ) -> DataFrame:
-    """Reads month-partitioned orders; date bounds become month filters that prune folders."""
+    """Reads month-partitioned orders, optionally from `start` to `end` inclusive."""
     df = spark.read.schema(ORDERS_BY_MONTH_SCHEMA).parquet(path)
     if start is not None:
-        df = df.where(
-            (F.col(ORDER_MONTH) >= F.lit(start.strftime("%Y-%m"))) & (F.col("order_date") >= start)
-        )
+        df = df.where(F.col("order_date") >= start)
     if end is not None:
-        df = df.where(
-            (F.col(ORDER_MONTH) <= F.lit(end.strftime("%Y-%m"))) & (F.col("order_date") <= end)
-        )
+        df = df.where(F.col("order_date") <= end)
     return df.select(*ORDERS_BY_MONTH_SCHEMA.fieldNames())
 
 
 def write_key_bucketed(
-    df: DataFrame, table_name: str, path: str, buckets: int, key: str = "order_id"
+    df: DataFrame, table_name: str, path: str, buckets: int | None = None, key: str = "order_id"
 ) -> DataFrame:
-    """Saves `df` as a named table bucketed and sorted by `key`; returns the table."""
+    """Saves `df` as a named table bucketed and sorted by `key`; returns the table.
+
+    Without `buckets` their number follows the row count. Rows are dealt by key
+    before the write, so a bucket is one file, or several where a key makes it large.
+    """
+    if buckets is None:
+        buckets = max(LEAST_BUCKETS, -(-df.count() // ROWS_PER_BUCKET))
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", buckets, key)
+        .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)
