@@ -2,20 +2,23 @@
 
 `root` is a folder holding the stored tables (``shop_orders.parquet`` and so
 on). Each function reads the tables it needs with their declared schemas and
-returns a DataFrame; jobs that write something return what they wrote, read
+returns a DataFrame; further arguments change a report's date, window or
+limit, or the place a job writes to. Jobs that write something return what they wrote, read
 back. Jobs that write use a fresh folder under the cluster's checkpoint
 folder unless a location is passed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema as S
 from tillroll.functions.random import uniform_int
 from tillroll.operators import integrity, maintenance, sampling
 from tillroll.plans import cohorts, customers, generate, ingest, kpis, products, publishing, trends
-from tillroll.session import scratch_path
+from tillroll.session import checkpoint_dir, scratch_path
 from tillroll.sources import export, layouts
 from tillroll.sources.tables import load_dataset_tables, scan_table, table_path
 from tillroll.streaming import feed
@@ -70,14 +73,22 @@ def customer_order_stats(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_order_stats(_orders(spark, root))
 
 
-def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+def rfm_scores(
+    spark: SparkSession, root: str, as_of: dt.date = customers.AS_OF, recent_is_high: bool = False
+) -> DataFrame:
     """RFM quintile scores, total and segment for every buyer."""
-    return customers.rfm_scores(_orders(spark, root))
+    return customers.rfm_scores(_orders(spark, root), as_of, recent_is_high)
 
 
-def rfm_customers(spark: SparkSession, root: str) -> DataFrame:
-    """The 50 buyers with the highest RFM total."""
-    return customers.rfm_customers(_orders(spark, root))
+def rfm_customers(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = customers.AS_OF,
+    limit: int = 50,
+    recent_is_high: bool = False,
+) -> DataFrame:
+    """The buyers with the highest RFM total, 50 unless `limit` is given."""
+    return customers.rfm_customers(_orders(spark, root), as_of, limit, recent_is_high)
 
 
 def rfm_customers_recent_high(spark: SparkSession, root: str) -> DataFrame:
@@ -85,9 +96,11 @@ def rfm_customers_recent_high(spark: SparkSession, root: str) -> DataFrame:
     return customers.rfm_customers(_orders(spark, root), recent_is_high=True)
 
 
-def rfm_segment_summary(spark: SparkSession, root: str) -> DataFrame:
+def rfm_segment_summary(
+    spark: SparkSession, root: str, as_of: dt.date = customers.AS_OF, recent_is_high: bool = False
+) -> DataFrame:
     """Buyers and revenue per RFM segment."""
-    return customers.rfm_segment_summary(_orders(spark, root))
+    return customers.rfm_segment_summary(_orders(spark, root), as_of, recent_is_high)
 
 
 def rfm_segment_summary_recent_high(spark: SparkSession, root: str) -> DataFrame:
@@ -95,9 +108,11 @@ def rfm_segment_summary_recent_high(spark: SparkSession, root: str) -> DataFrame
     return customers.rfm_segment_summary(_orders(spark, root), recent_is_high=True)
 
 
-def segment_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+def segment_revenue_share(
+    spark: SparkSession, root: str, as_of: dt.date = customers.AS_OF, recent_is_high: bool = False
+) -> DataFrame:
     """Buyers, revenue and percent share of revenue per RFM segment."""
-    return customers.segment_revenue_share(_orders(spark, root))
+    return customers.segment_revenue_share(_orders(spark, root), as_of, recent_is_high)
 
 
 def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
@@ -141,14 +156,14 @@ def revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
     return trends.revenue_running_total(_orders(spark, root))
 
 
-def revenue_moving_avg(spark: SparkSession, root: str) -> DataFrame:
-    """Daily revenue with the mean of the last seven sales days."""
-    return trends.revenue_moving_avg(_orders(spark, root))
+def revenue_moving_avg(spark: SparkSession, root: str, n: int = 7) -> DataFrame:
+    """Daily revenue with the mean of the last `n` sales days."""
+    return trends.revenue_moving_avg(_orders(spark, root), n)
 
 
-def revenue_moving_avg_calendar(spark: SparkSession, root: str) -> DataFrame:
-    """Daily revenue with the mean over the trailing seven calendar days."""
-    return trends.revenue_moving_avg_calendar(_orders(spark, root))
+def revenue_moving_avg_calendar(spark: SparkSession, root: str, n: int = 7) -> DataFrame:
+    """Daily revenue with the mean over the trailing `n` calendar days."""
+    return trends.revenue_moving_avg_calendar(_orders(spark, root), n)
 
 
 def revenue_yoy(spark: SparkSession, root: str) -> DataFrame:
@@ -178,9 +193,9 @@ def product_sales(spark: SparkSession, root: str) -> DataFrame:
     return products.product_sales(*_product_inputs(spark, root))
 
 
-def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
-    """The five best sellers by revenue per category name, ties kept."""
-    return products.top_products_per_category(*_product_inputs(spark, root))
+def top_products_per_category(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The `n` best sellers by revenue per category name, ties kept."""
+    return products.top_products_per_category(*_product_inputs(spark, root), n=n)
 
 
 def product_review_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +313,9 @@ def decrement_stock(spark: SparkSession, root: str) -> DataFrame:
 def recalc_order_totals(spark: SparkSession, root: str) -> DataFrame:
     """Order totals after adding the accepted feed lines."""
     feed, items, orders, prods = _feed_inputs(spark, root)
-    new_lines = maintenance.accepted_lines(feed, items, orders, prods)
+    checkpoint_dir(spark)
+    # The totals read the accepted lines several times; the feed is judged once.
+    new_lines = maintenance.accepted_lines(feed, items, orders, prods).checkpoint()
     return maintenance.recalc_order_totals(orders, items, new_lines)
 
 
@@ -375,7 +392,7 @@ def orders_by_month(spark: SparkSession, root: str, location: str | None = None)
 
 
 def bucketed_order_items(
-    spark: SparkSession, root: str, location: str | None = None, buckets: int = 16
+    spark: SparkSession, root: str, location: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Order lines saved as a table bucketed and sorted by order_id, read back."""
     path = location or scratch_path(spark, "order-items-bucketed")
