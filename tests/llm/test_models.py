@@ -5,7 +5,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from tillroll.llm import personal_data, suffix_tree_lm, toxicity
@@ -34,8 +33,7 @@ def test_toxicity_on_held_out_documents(spark, documents, odd_documents):
 
 
 def test_language_scores(documents, monkeypatch):
-    monkeypatch.setattr(suffix_tree_lm, "COMMON_WORDS", 5)
-    monkeypatch.setattr(suffix_tree_lm, "SYMBOL_SHARE", 1e-3)
+    monkeypatch.setattr(suffix_tree_lm, "COMMON_GRAMS", 5)
     rng = random.Random(1)
     texts = [" ".join(rng.choice(["New York", "old town", "in the", f"w{rng.randint(0, 500)}"]) for _ in range(60)) for _ in range(80)]
     texts += [None, "", "Unknown new york"]
@@ -53,16 +51,55 @@ def test_language_scores(documents, monkeypatch):
     assert suffix_tree_lm.text_scores(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_states_of_the_tree_are_distributions(documents):
+class _PlainTree:
+    """The same tree from plain counts."""
+
+    def __init__(self, texts, depth=4):
+        self.n, self.left = Counter(), {}
+        for text in texts:
+            words = [*text.split(), None]
+            self.n.update(tuple(words[i : i + size]) for size in range(1, depth + 2) for i in range(len(words) - size + 1))
+        self.words = [g[0] for g in self.n if len(g) == 1]
+        self.total = sum(self.n[w,] for w in self.words)
+        for context in sorted((g for g, n in self.n.items() if n >= 32 and len(g) <= depth and g[-1]), key=len):
+            seen = {w: self.n[*context, w] for w in self.words if self.n[*context, w] >= 2}
+            total, above = self.n[context], {w: self.chance(context[1:], w) for w in seen}
+            own = {w: (n + 50 * above[w]) / (total + 50) for w, n in seen.items()}
+            left = max(1 - sum(own.values()), 1e-12) / max(1 - sum(above.values()), 1e-12)
+            gain = sum(n * math.log(own[w] / above[w]) for w, n in seen.items()) + (total - sum(seen.values())) * math.log(left)
+            if gain > (len(seen) + 1) * math.log(total) / 2:
+                self.left[context] = left, own
+
+    def chance(self, context, word):
+        if not context:
+            return (self.n[word,] + 0.1) / (self.total + 0.1 * (len(self.words) + 1))
+        left, own = self.left.get(context, (1, {}))
+        return own.get(word) or left * self.chance(context[1:], word)
+
+
+def test_states_of_the_tree_are_distributions(documents, monkeypatch):
     rng = random.Random(1)
-    docs = documents([" ".join(rng.choice(["a b c", "b a", "d"]) for _ in range(200)) for _ in range(20)])
-    counts = suffix_tree_lm.word_counts(docs)
-    total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    tree = suffix_tree_lm.grow_tree(docs, counts, total, distinct)
-    assert tree.kept.sum() > 2
-    for node in np.flatnonzero(tree.kept).tolist() + [0]:
-        chance = tree.log_chance(np.full(len(tree.root), node), np.arange(len(tree.root)))
-        assert abs(np.exp(chance).sum() - 1) < 1e-9
+    texts = [" ".join(rng.choice(["a b c", "b a", "d", "c b a d", f"w{rng.randint(0, 99)}"]) for _ in range(200)) for _ in range(20)]
+    tree = _PlainTree(texts[:15])
+    assert {len(c) for c in tree.left} == {1, 2, 3, 4}
+    for context in tree.left:
+        assert abs(sum(tree.chance(context, w) for w in [*tree.words, "unknown"]) - 1) < 1e-9
+    for common in (0, 20, 10_000):
+        monkeypatch.setattr(suffix_tree_lm, "COMMON_GRAMS", common)
+        for row in suffix_tree_lm.text_scores(documents(texts), F.col("doc_id") <= 15).collect():
+            words = [*texts[row.doc_id - 1].split(), None]
+            want = sum(math.log10(tree.chance(tuple(words[max(i - 4, 0) : i]), w)) for i, w in enumerate(words))
+            assert abs(row.score - want) < 1e-6
+
+
+def test_rare_and_long_contexts_count_in_a_large_corpus(documents):
+    rng = random.Random(2)
+    # Only the word three places back tells what follows "of the".
+    phrases = ["north of the river", "south of the forest"]
+    texts = [" ".join([*(f"w{rng.randint(0, 3000)}" for _ in range(1500)), rng.choice(phrases)]) for _ in range(120)]
+    docs = documents([*texts, "north of the river", "north of the forest"])
+    right, wrong = (r.score for r in sorted(suffix_tree_lm.text_scores(docs, F.col("doc_id") <= 120).collect())[-2:])
+    assert right > wrong + 0.4
 
 
 RULES = {

@@ -1,21 +1,22 @@
 """A probabilistic suffix tree over words, and the probabilities it gives to texts.
 
 A node stands for the last words before a place; its parent forgets the oldest
-one. A context becomes a node if it is frequent enough, and its own next-word
-distribution is used only if it diverges from the parent's by more than the
-extra parameters are worth. Distributions are smoothed with the parent's, and a
-word is scored in the state of the longest suffix whose distribution was kept.
-
-Every bound is a share of the corpus, so the tree's size has a fixed limit at
-any scale: contexts and next words below their share fall back to shorter
-contexts, and rare words share one symbol whose probability they split by their
-own counts. Word counts themselves cover the whole corpus and stay distributed.
+one. Every context that occurs MIN_CONTEXT times is a node, so the tree grows
+with the corpus. A node's own next-word distribution is used only if it diverges
+from the parent's by more than the extra parameters are worth. Distributions are
+smoothed with the parent's, and a word is scored in the state of the longest
+suffix whose distribution was kept.
+
+The tree is a table of word sequences ("grams"), never a structure in memory. A
+gram changes the log probability of a text by a fixed weight wherever it occurs:
+as a context, by what its distribution leaves to the parent's; as a context with
+its next word, by what the distribution says beyond that. So a text's score is a
+sum over its grams, found by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,19 @@ from pyspark.sql import functions as F
 from tillroll.llm.texts import stored, text_slices, utf8_texts
 
 SLICE_BYTES = 4 << 20
-# Least share of all tokens for a word of the tree, a context, and a word in a context.
-SYMBOL_SHARE, CONTEXT_SHARE, PAIR_SHARE = 1e-5, 1e-3, 1e-6
-# Words whose counts every task holds; the counts of others are joined.
-COMMON_WORDS = 500_000
+# Least occurrences of a context, and of a next word in it.
+MIN_CONTEXT, MIN_NEXT = 32, 2
+# Grams whose weights every task holds, the most frequent ones; those of others are joined.
+COMMON_GRAMS = 500_000
+# Bits of the filters that keep most grams without a weight out of shuffles.
+FILTER_BITS = 1 << 27
 PRIOR = 0.1
 SMOOTHING = 50.0
 _END = b" "  # no word is a space, so this names the end of a text
-_OTHER = 0
+
+_P1, _P2, _P3, _P4, _P5 = (
+    np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+)
 
 
 def _numbered(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,71 +56,48 @@ def _numbered(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, np.array(codes, np.int64), np.array(sizes, np.int64)
 
 
-def _found(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Places of `keys` in a sorted table, -1 where missing."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[place] == keys, place, -1)
-
-
-@dataclass
-class SuffixTree:
-    """Nodes are numbered by depth; node 0 is the empty context. Symbol 0 is any rare word."""
-
-    words: np.ndarray  # sorted word hashes of symbols 1, 2, ...
-    root: np.ndarray  # log probability of each symbol without context
-    max_depth: int
-    # (parent * symbols + older symbol) of each node, by depth, with the first node's number
-    levels: list[tuple[np.ndarray, int]]
-    up: np.ndarray  # the longest shorter context with a distribution of its own
-    kept: np.ndarray  # whether a node has one
-    back: np.ndarray  # log weight of what a node leaves to `up`
-    pairs: np.ndarray  # sorted node * symbols + next symbol
-    chance: np.ndarray  # log probability of each pair
-
-    def symbols_of(self, keys: np.ndarray) -> np.ndarray:
-        return _found(self.words, keys) + 1
-
-    def nodes(self, symbols: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
-        """For each depth, the node before each token, or -1. `place` counts tokens from a text's start."""
-        found, out = np.zeros(len(symbols), np.int64), []
-        for depth, (keys, first) in enumerate(self.levels, 1):
-            older = np.zeros(len(symbols), np.int64)
-            older[depth:] = symbols[:-depth]
-            inside = (found >= 0) & (place >= depth) & (older != _OTHER)
-            next_ = np.full(len(symbols), -1)
-            at = _found(keys, found[inside] * len(self.root) + older[inside])
-            next_[inside] = np.where(at < 0, -1, at + first)
-            found = next_
-            out.append(found)
-        return out
-
-    def log_chance(self, state: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Natural log of each symbol's probability in its state."""
-        out, state = np.zeros(len(state)), np.where(self.kept[state], state, self.up[state])
-        open_ = np.flatnonzero(state > 0)
-        out[state == 0] = self.root[symbols[state == 0]]
-        while len(open_):
-            at = _found(self.pairs, state[open_] * len(self.root) + symbols[open_])
-            seen, rest = open_[at >= 0], open_[at < 0]
-            out[seen] += self.chance[at[at >= 0]]
-            out[rest] += self.back[state[rest]]
-            state[rest] = self.up[state[rest]]
-            done = rest[state[rest] == 0]
-            out[done] += self.root[symbols[done]]
-            open_ = rest[state[rest] > 0]
-        return out
-
-    def longest(self, nodes: list[np.ndarray], size: int) -> np.ndarray:
-        state = np.zeros(size, np.int64)
-        for found in nodes:
-            state = np.where(found >= 0, found, state)
-        return state
-
-
-def _places(sizes: np.ndarray) -> np.ndarray:
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+def _turned(values: np.ndarray, bits: int) -> np.ndarray:
+    return (values << np.uint64(bits)) | (values >> np.uint64(64 - bits))
+
+
+def _hash_long(values: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    out = (seed + _P5 + np.uint64(8)) ^ (_turned(values * _P2, 31) * _P1)
+    out = _turned(out, 27) * _P1 + _P4
+    out = (out ^ (out >> np.uint64(33))) * _P2
+    out = (out ^ (out >> np.uint64(29))) * _P3
+    return out ^ (out >> np.uint64(32))
+
+
+def gram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys of contexts followed by a word, equal to Spark's xxhash64(context, word)."""
+    seed = _hash_long(contexts.view(np.uint64), np.full(1, 42, np.uint64))
+    return _hash_long(words.view(np.uint64), seed).view(np.int64)
+
+
+def _grams(words: np.ndarray, sizes: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(ends, keys) of the grams of 1, 2, ... words that lie within a text."""
+    followed, ends, keys = np.ones(len(words), bool), np.arange(len(words)), words
+    followed[np.cumsum(sizes) - 1] = False
+    yield ends, keys
+    for _ in range(longest - 1):
+        inside = np.flatnonzero(followed[ends])
+        ends = ends[inside] + 1
+        keys = gram_keys(keys[inside], words[ends])
+        yield ends, keys
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of the column `key`. It has a fixed size: with many keys it lets more others pass."""
+    slot = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
+    table = keys.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[table.column("at").to_numpy()] = table.column("bits").to_numpy()
+    return out
+
+
+def _passing(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (bitmap[(keys & (FILTER_BITS - 1)) >> 6] >> (keys & 63)) & 1 == 1
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -128,108 +111,95 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _context_counts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """(node, symbol, n): next symbols after the deepest nodes of the tree."""
-    symbols_total = len(tree.root)
+def _next_words(docs: DataFrame, grams: DataFrame, length: int) -> DataFrame:
+    """(context, word, n): the repeated next words of contexts of `length` words.
+
+    `grams` has the counts of all repeated grams of that length. A next word can only
+    repeat if the gram without the oldest word does, so the others are not counted.
+    """
+    repeated = _filter(grams.where(F.col("n") >= MIN_NEXT).select(F.col("gram").alias("key")))
+    contexts = _filter(grams.where(F.col("n") >= MIN_CONTEXT).select(F.col("gram").alias("key")))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=SLICE_BYTES):
             keys, codes, sizes = _numbered(utf8_texts(part))
-            symbols = tree.symbols_of(keys)[codes]
-            node = tree.nodes(symbols, _places(sizes))[-1]
-            pairs, n = np.unique((node * symbols_total + symbols)[node >= 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs // symbols_total), pa.array(pairs % symbols_total), pa.array(n)], ["node", "symbol", "n"]
-            )
-
-    rows = docs.select("text").mapInArrow(count, "node long, symbol long, n long")
-    return rows.groupBy("node", "symbol").agg(F.sum("n").alias("n"))
-
-
-def _columns(df: DataFrame) -> list[np.ndarray]:
-    table = df.toArrow()
-    return [table.column(c).to_numpy() for c in df.columns]
-
-
-def grow_tree(docs: DataFrame, counts: DataFrame, total: int, distinct: int, max_depth: int = 2) -> SuffixTree:
-    """Fits the tree to `docs`, whose word_counts are `counts`."""
-    words, n = _columns(counts.where(F.col("n") >= total * SYMBOL_SHARE).orderBy("word"))
-    chance = (n + PRIOR) / (total + PRIOR * (distinct + 1))
-    root = np.log(np.r_[max(1 - chance.sum(), 1e-12), chance])
-    none, size = np.empty(0, np.int64), len(root)
-    tree = SuffixTree(words, root, max_depth, [], np.zeros(1, np.int64), np.zeros(1, bool), np.zeros(1), none, np.empty(0))
-    frequent = np.flatnonzero(np.r_[0, n] >= total * CONTEXT_SHARE)  # symbols; the root's children
-    end = _found(words, _numbered([])[0][:1]) + 1
-    contexts = np.sort(frequent[frequent != end])
-    for _ in range(max_depth):
-        if not len(contexts):
+            words = keys[codes]
+            for ends, found in _grams(words, sizes, length):
+                pass
+            # Texts end with a token of their own, which no context holds.
+            open_ = np.flatnonzero(_passing(contexts, found) & (codes[ends] != 0))
+            after = np.zeros(len(words), bool)
+            after[ends[_passing(repeated, found)]] = True
+            open_ = open_[after[ends[open_] + 1]]
+            context, word = found[open_], words[ends[open_] + 1]
+            _, first, n = np.unique(gram_keys(context, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(context[first]), pa.array(word[first]), pa.array(n)], ["context", "word", "n"])
+
+    rows = docs.select("text").mapInArrow(count, "context long, word long, n long")
+    return rows.groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_NEXT)
+
+
+def grow_tree(docs: DataFrame, counts: DataFrame, total: int, distinct: int, max_depth: int = 4) -> DataFrame:
+    """Fits the tree to `docs`, whose word_counts are `counts`.
+
+    Returns (key, n, base, more): what each occurrence of a gram adds to the natural
+    log probability by word frequencies alone, beyond an unknown word's, and to the
+    tree's beyond that. A gram can have two rows, as a context and as a next word.
+    """
+    scale = total + PRIOR * (distinct + 1)
+    zero = F.lit(0.0)
+    weights = counts.select(F.col("word").alias("key"), "n", F.log((F.col("n") + PRIOR) / PRIOR).alias("base"), zero.alias("more"))
+    # `shorter` is the gram without its oldest word, `chance` that of its last word after the others.
+    grams = counts.select(F.col("word").alias("gram"), F.lit(None).cast("long").alias("shorter"), "n", ((F.col("n") + PRIOR) / scale).alias("chance"))
+    counted = grams
+    for depth in range(1, max_depth + 1):
+        contexts = counted.where(F.col("n") >= MIN_CONTEXT).select(F.col("gram").alias("context"), F.col("shorter").alias("parent"), F.col("n").alias("total"))
+        found = _next_words(docs, counted, depth).join(contexts, "context")
+        shorter = F.col("word") if depth == 1 else F.xxhash64("parent", "word")
+        found = found.select("context", "total", F.xxhash64("context", "word").alias("gram"), shorter.alias("shorter"), "n")
+        # Whatever repeats after a context also does after its parent, so no row is lost.
+        above = grams.select(F.col("gram").alias("shorter"), F.col("chance").alias("above"))
+        found = counted = stored(found.join(above, "shorter"), "grams")
+        if found.isEmpty():
             break
-        first = len(tree.up)
-        parent = contexts // size
-        tree.levels.append((contexts, first))
-        tree.up = np.r_[tree.up, np.where(tree.kept[parent], parent, tree.up[parent])]
-        tree.kept, tree.back = np.r_[tree.kept, np.zeros(len(contexts), bool)], np.r_[tree.back, np.zeros(len(contexts))]
-        found = stored(_context_counts(docs, tree), "contexts")
-        node, seen = _columns(found.groupBy("node").agg(F.sum("n").alias("n")))
-        totals = np.zeros(len(tree.up))
-        totals[node] = seen
-        node, symbol, n = _columns(found.where(F.col("n") >= max(total * PAIR_SHARE, 2)).orderBy("node", "symbol"))
-        _keep_diverging(tree, first, totals, node, symbol, n)
-        # A frequent pair (context, next) whose parts are contexts is one of the next depth.
-        often = n >= total * CONTEXT_SHARE
-        contexts = _extended(tree, node[often], symbol[often], end)
-    return tree
-
-
-def _extended(tree: SuffixTree, node: np.ndarray, symbol: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Keys of contexts that are a node followed by a symbol, where their own suffix is a node."""
-    size, out = len(tree.root), []
-    for one, last in zip(node.tolist(), symbol.tolist(), strict=True):
-        if last in (_OTHER, *end):
-            continue
-        path = []  # the node's symbols, newest first
-        for keys, first in reversed(tree.levels):
-            if one >= first:
-                key = int(keys[one - first])
-                path.append(key % size)
-                one = key // size
-        at = 0
-        for depth, word in enumerate([last, *path[::-1]]):
-            key = at * size + word
-            if depth == len(tree.levels):
-                out.append(key)
-                break
-            keys, first = tree.levels[depth]
-            place = int(_found(keys, np.array([key]))[0])
-            if place < 0:
-                break
-            at = place + first
-    return np.unique(np.array(out, np.int64))
-
-
-def _keep_diverging(
-    tree: SuffixTree, first: int, totals: np.ndarray, node: np.ndarray, symbol: np.ndarray, n: np.ndarray
-) -> None:
-    """Gives nodes a smoothed distribution where it is worth its parameters."""
-    size = len(tree.up)
-    above = np.exp(tree.log_chance(tree.up[node], symbol))
-    own = (n + SMOOTHING * above) / (totals[node] + SMOOTHING)
-    left = np.maximum(1 - np.bincount(node, own, size), 1e-12)
-    left_above = np.maximum(1 - np.bincount(node, above, size), 1e-12)
-    back = np.log(left / left_above)
-    unseen = totals - np.bincount(node, n, size)
-    gain = np.bincount(node, n * np.log(own / above), size) + unseen * back
-    cost = (np.bincount(node, minlength=size) + 1) * np.log(np.maximum(totals, 2)) / 2
-    kept = (np.arange(size) >= first) & (gain > cost)
-    tree.kept |= kept
-    tree.back = np.where(kept, back, tree.back)
-    chosen = kept[node]
-    pairs = np.r_[tree.pairs, (node * len(tree.root) + symbol)[chosen]]
-    order = np.argsort(pairs)
-    tree.pairs, tree.chance = pairs[order], np.r_[tree.chance, np.log(own[chosen])][order]
-
-
-def text_scores(docs: DataFrame, training: Column, max_depth: int = 2) -> DataFrame:
+        own = (F.col("n") + SMOOTHING * F.col("above")) / (F.col("total") + SMOOTHING)
+        kept = stored(_diverging(found.withColumn("own", own)), "contexts")
+        found = found.join(kept.select("context", "back"), "context", "left").withColumn("own", own)
+        more = F.log(F.col("own") / F.col("above")) - F.col("back")
+        weights = weights.unionByName(kept.select(F.col("context").alias("key"), F.col("total").alias("n"), zero.alias("base"), F.col("back").alias("more")))
+        weights = weights.unionByName(found.where("back is not null").select(F.col("gram").alias("key"), "n", zero.alias("base"), more.alias("more")))
+        grams = found.select("gram", "shorter", "n", F.when(F.col("back").isNull(), F.col("above")).otherwise(F.col("own")).alias("chance"))
+    return weights
+
+
+def _diverging(found: DataFrame) -> DataFrame:
+    """(context, total, back) where a smoothed distribution is worth its parameters.
+
+    `back` is the log weight of what it leaves to the parent's.
+    """
+    gain = F.col("n") * F.log(F.col("own") / F.col("above"))
+    sums = found.groupBy("context", "total").agg(
+        F.count("*").alias("words"), F.sum("n").alias("seen"), F.sum(gain).alias("gain"),
+        F.greatest(1 - F.sum("own"), F.lit(1e-12)).alias("left"), F.greatest(1 - F.sum("above"), F.lit(1e-12)).alias("left_above"),
+    ).withColumn("back", F.log(F.col("left") / F.col("left_above")))
+    cost = (F.col("words") + 1) * F.log("total") / 2
+    return sums.where(F.col("gain") + (F.col("total") - F.col("seen")) * F.col("back") > cost).select("context", "total", "back")
+
+
+def _common(weights: DataFrame) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The least count at which all grams that frequent fit in every task, and their keys and weights."""
+    held, least = 0, 1
+    for row in weights.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        held += row["count"]
+        if held > COMMON_GRAMS:
+            least = row["n"] + 1
+            break
+    table = weights.where(F.col("n") >= least).toArrow()
+    keys, at = np.unique(table.column("key").to_numpy(), return_inverse=True)
+    return least, keys, *(np.bincount(at, table.column(c).to_numpy(), len(keys)) for c in ("base", "more"))
+
+
+def text_scores(docs: DataFrame, training: Column, max_depth: int = 4) -> DataFrame:
     """Scores every text with a tree and word counts from the rows where `training` is true.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
@@ -243,55 +213,53 @@ def text_scores(docs: DataFrame, training: Column, max_depth: int = 2) -> DataFr
     corpus = docs.where(training)
     counts = stored(word_counts(corpus), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = grow_tree(corpus, counts, total, distinct, max_depth)
-    scale = total + PRIOR * (distinct + 1)
-
-    # The least count at which all words at least that frequent fit in every task.
-    held, least = 0, 1
-    for row in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
-        held += row["count"]
-        if held > COMMON_WORDS:
-            least = row["n"] + 1
-            break
-    least = min(least, max(int(total * SYMBOL_SHARE), 1))  # the tree's words are among them
-    common, common_n = _columns(counts.where(F.col("n") >= least).orderBy("word"))
+    weights = stored(grow_tree(corpus, counts, total, distinct, max_depth), "weights")
+    least, common, common_base, common_more = _common(weights)
+    others = weights.where(F.col("n") < least)
+    weighted = _filter(weights.select("key"))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for part in text_slices(batches, limit=SLICE_BYTES):
             keys, codes, sizes = _numbered(utf8_texts(part))
-            place, owner = _places(sizes), np.repeat(np.arange(len(sizes)), sizes)
-            symbols = tree.symbols_of(keys)[codes]
-            chance = tree.log_chance(tree.longest(tree.nodes(symbols, place), len(codes)), symbols)
-            known = _found(common, keys)
-            log_n = np.where(known < 0, 0.0, np.log((common_n[known] if len(common) else 0) + PRIOR) - np.log(scale))
-            plain = log_n[codes]
-            # Rare words split the probability of their shared symbol.
-            chance += np.where(symbols == _OTHER, plain - tree.root[_OTHER], 0)
-            rare = known[codes] < 0
-            starts = np.r_[0, np.cumsum(np.bincount(owner[rare], minlength=len(sizes)))].astype(np.int32)
+            owner, texts = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
+            base, more, known = np.zeros(texts), np.zeros(texts), np.zeros(texts, np.int64)
+            rest = []
+            for ends, found in _grams(keys[codes], sizes, max_depth + 1):
+                open_ = np.flatnonzero(_passing(weighted, found))
+                text, found = owner[ends[open_]], found[open_]
+                place = np.searchsorted(common, found)
+                held = np.r_[common, 0][place] == found
+                held &= place < len(common)
+                rest.append((text[~held], found[~held]))
+                text, place = text[held], place[held]
+                base += np.bincount(text, common_base[place], texts)
+                more += np.bincount(text, common_more[place], texts)
+                known += np.bincount(text[common_base[place] > 0], minlength=texts)
+            text, found = (np.concatenate(c) for c in zip(*rest, strict=True))
+            order = np.argsort(text, kind="stable")
+            starts = np.r_[0, np.cumsum(np.bincount(text, minlength=texts))].astype(np.int32)
             columns = [
-                pa.array(row + np.arange(len(sizes))), part.column("doc_id"), part.column("training"), pa.array(sizes),
-                *(pa.array(np.bincount(owner, v, len(sizes))) for v in (plain, chance)),
-                pa.ListArray.from_arrays(pa.array(starts), pa.array(keys[codes[rare]])),
+                pa.array(row + np.arange(texts)), part.column("doc_id"), part.column("training"),
+                *map(pa.array, (sizes, known, base, more)), pa.ListArray.from_arrays(pa.array(starts), pa.array(found[order])),
             ]
-            row += len(sizes)
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "training", "n_tokens", "plain", "chance", "rare"])
+            row += texts
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "training", "n_tokens", "known", "base", "more", "rest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(
         docs.select("doc_id", training.alias("training"), "text").mapInArrow(
-            score, f"row long, doc_id {kind}, training boolean, n_tokens long, plain double, chance double, rare array<bigint>"
+            score, f"row long, doc_id {kind}, training boolean, n_tokens long, known long, base double, more double, rest array<bigint>"
         ),
         "scores",
     )
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < least), "word", "left")
-    rare = rare.groupBy("row").agg(
-        F.sum(F.log((F.coalesce("n", F.lit(0)) + PRIOR) / F.lit(scale))).alias("more"), F.count_if(F.col("n").isNull()).alias("unknown")
+    rest = scored.select("row", F.explode("rest").alias("key")).join(others, "key").groupBy("row").agg(
+        F.sum("base").alias("rest_base"), F.sum("more").alias("rest_more"), F.count_if(F.col("base") > 0).alias("rest_known")
     )
-    more, ten = F.coalesce("more", F.lit(0.0)), F.log(F.lit(10.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens",
-        (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        ((F.col("plain") + more) / ten).alias("base_score"), ((F.col("chance") + more) / ten).alias("score"),
+    unknown = F.log(F.lit(PRIOR / (total + PRIOR * (distinct + 1))))
+    base = F.col("n_tokens") * unknown + F.col("base") + F.coalesce("rest_base", F.lit(0.0))
+    more, ten = F.col("more") + F.coalesce("rest_more", F.lit(0.0)), F.log(F.lit(10.0))
+    return scored.drop("rest").join(rest, "row", "left").select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", (F.col("known") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), (base / ten).alias("base_score"), ((base + more) / ten).alias("score"),
     )
