@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillroll.llm import packing, passages, personal_data, simhash, toxicity
 from tillroll.session import scratch_path
 
-# Passages are long from about fifty words on.
-PASSAGE_BYTES = 256
+# Repeated passages are cut if they have more than fifty words.
+PASSAGE_WORDS = 51
 SEQUENCE_TOKENS = 1024
 
 
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cuts passages that an earlier document holds too; their first copy stays."""
-    return _with_length(passages.drop_repeats(docs, PASSAGE_BYTES))
+    return _with_length(passages.drop_repeats(docs, PASSAGE_WORDS, unit="words"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tillroll.llm import passages, quality
 from tillroll.llm.suffixes import Suffixes
 
@@ -61,6 +62,20 @@ def test_passages_match_brute_force(documents, monkeypatch, crowded, keep_first)
     assert all(r.n_bytes - r.n_removed == len(r.kept) and (r.n_spans > 0) == (r.n_removed > 0) for r in found)
 
 
+def test_passages_of_more_than_fifty_words(documents):
+    rng = random.Random(8)
+
+    def words(n, letters):
+        return " ".join("".join(rng.choice("abcdefghé") for _ in range(letters)) for _ in range(n))
+
+    # 51 short words take 152 bytes, 50 long ones 600.
+    short, long = words(51, 2), words(50, 11)
+    texts = [f"{words(9, 5)} {part} {words(9, 5)}" for part in (short, short, long, long)]
+    cut = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(None, documents(texts), "").collect()}
+    assert [cut[i] for i in (1, 3, 4)] == [texts[0], texts[2], texts[3]]
+    assert cut[2].split() == texts[1].replace(short, "").split()
+
+
 def test_passages_of_odd_documents(odd_documents):
     cut = passages.drop_repeats(odd_documents, 400)
     assert cut.columns == odd_documents.columns

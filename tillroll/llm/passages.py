@@ -14,15 +14,20 @@ all documents, without sorting the whole corpus in one suffix array:
 4. An anchor with too many different windows for one task (a passage in much of
    the corpus) is split: longer grams within its windows become new anchors,
    until the grams have the full length and equal windows decide everything.
+
+Passages of a set number of words are found in the same way, in texts whose words
+are replaced by hashes of equal width.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +42,8 @@ ANCHOR_BYTES = 1 << 18
 ARRAY_BYTES = 1 << 19
 # Texts are hashed in stretches of this many bytes.
 STRETCH = 1 << 20
+# Bytes that stand for a word.
+WORD_BYTES = 4
 
 _RANDOM = np.random.default_rng(61)
 _BYTE_VALUES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
@@ -147,8 +154,7 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
         for part in text_slices(batches):
             yield from _anchor_rows(part, (_anchors(t, length) if len(t) >= length else [] for t in utf8_texts(part)))
 
-    source = docs.select("doc_id", _row_key().alias("row"), "text").where(F.octet_length("text") >= length)
-    return source.mapInArrow(pick, _anchor_schema(docs))
+    return docs.where(F.octet_length("text") >= length).mapInArrow(pick, _anchor_schema(docs))
 
 
 def _anchor_schema(docs: DataFrame) -> str:
@@ -177,6 +183,40 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
     wherever an earlier copy exists (by doc_id, then place), so one copy stays;
     without it every copy goes.
     """
+    return _repeated(_keyed(docs), length, keep_first)
+
+
+def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
+    """(row, spans): the passages of `words` words or more that have an earlier copy.
+
+    Spans count words, and words are what ASCII white space separates.
+    """
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            hashes = _WordHashes()
+            texts = [np.fromiter(map(hashes.__getitem__, t.split()), np.uint32).tobytes() for t in utf8_texts(part)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row"), pa.array(texts, pa.binary())], ["doc_id", "row", "text"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    encoded = _keyed(docs).mapInArrow(encode, f"doc_id {kind}, row long, text binary")
+    # Bytes of a hash that a span holds only in part belong to no repeated word.
+    span = F.expr(f"transform(spans, s -> struct((s.start + {WORD_BYTES - 1}) div {WORD_BYTES} as start, s.stop div {WORD_BYTES} as stop))")
+    return _repeated(encoded, words * WORD_BYTES, keep_first=True).select("row", span.alias("spans"))
+
+
+class _WordHashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        self[word] = out = xxhash.xxh32_intdigest(word)
+        return out
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", _row_key().alias("row"), "text")
+
+
+def _repeated(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """repeated_spans of texts (doc_id, row, text) that have their row keys."""
     anchors, core, found = _anchor_table(docs, length), GRAM_BYTES, []
     most = min(ANCHOR_WINDOWS, max(ANCHOR_BYTES // (2 * length), 2))
     place = F.struct("doc_id", "row", "pos", "start", "stop")
@@ -223,8 +263,7 @@ def _by_row(places: DataFrame, *columns: str) -> DataFrame:
 
 def _with_places(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The texts that have places to look at."""
-    source = docs.select("doc_id", _row_key().alias("row"), "text")
-    return source.join(places, "row")
+    return docs.join(places, "row")
 
 
 def _with_bytes(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -354,29 +393,44 @@ def without_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True)
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return _with_spans(docs.select("doc_id", "text"), length, keep_first).mapInArrow(
+    return _with_spans(docs.select("doc_id", "text"), repeated_spans(docs, length, keep_first)).mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 
-def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = 400, unit: str = "bytes") -> DataFrame:
     """`docs`, all rows and columns, with the later copies cut out of their texts.
 
-    A character that a cut would split goes as a whole. Texts without repeats,
-    null ones included, stay as they are.
+    Passages count from `length` bytes or, with unit="words", words on. A character
+    that a cut would split goes as a whole. Texts without repeats, null ones
+    included, stay as they are.
     """
+    if unit not in ("bytes", "words"):
+        raise ValueError(f"unit is bytes or words, not {unit!r}")
+    in_words = unit == "words"
+    spans = repeated_word_spans(docs, length) if in_words else repeated_spans(docs, length)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            spans, texts = part.column("_spans").to_pylist(), part.column("text").to_pylist()
-            kept = [_cut(t.encode(), s)[0].decode(errors="ignore") if s else t for t, s in zip(texts, spans, strict=True)]
+            kept = []
+            for text, found in zip(part.column("text").to_pylist(), part.column("_spans").to_pylist(), strict=True):
+                if found:
+                    body = text.encode()
+                    text = _cut(body, _byte_spans(body, found) if in_words else found)[0].decode(errors="ignore")
+                kept.append(text)
             place = part.schema.get_field_index("text")
             part = part.set_column(place, part.schema.field("text"), pa.array(kept, part.schema.field("text").type))
             yield part.drop_columns(["_spans"])
 
-    return _with_spans(docs, length, keep_first=True).mapInArrow(cut, docs.schema)
+    return _with_spans(docs, spans).mapInArrow(cut, docs.schema)
+
+
+def _byte_spans(text: bytes, spans: list[dict]) -> list[dict]:
+    """Spans of words as spans of the text's bytes."""
+    edges = [m.span() for m in re.finditer(rb"\S+", text)]
+    return [{"start": edges[s["start"]][0], "stop": edges[s["stop"] - 1][1]} for s in spans]
 
 
-def _with_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    spans = repeated_spans(docs, length, keep_first).select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    spans = spans.select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
     return docs.withColumn("_row", _row_key()).join(spans, "_row", "left").drop("_row")
