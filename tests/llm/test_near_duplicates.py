@@ -2,6 +2,7 @@
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from tillroll.llm import simhash, vectors
 from tillroll.llm.components import connected_components
@@ -56,6 +57,13 @@ def test_groups_of_odd_documents(odd_documents):
     assert simhash.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_unrelated_texts_of_one_id_are_all_kept(documents):
+    first, second = "a quick brown fox jumps over it", "nothing here is like the other text"
+    docs = documents([first, second, first]).unionByName(documents([second, "a third text of its own", first, first]).withColumn("doc_id", F.lit(1).cast("long")))
+    kept = sorted((r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect())
+    assert kept == [(1, first), (1, "a third text of its own"), (1, second)]
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL_ROWS", 20)  # several cells, several blocks
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 16)

@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.llm.components import connected_components, merge_roots
 from tillroll.llm.texts import stored, text_slices, utf8_texts
@@ -55,17 +56,15 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, bits) for every document; `bits` is the fingerprint as a signed long."""
+    """`docs` with `bits`, the fingerprint as a signed long, in place of the text."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             bits = np.array([fingerprint(t, shingle_words) for t in utf8_texts(part)], np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"]
-            )
+            yield part.drop_columns(["text"]).append_column("bits", pa.array(bits.view(np.int64)))
 
-    source = docs.select("doc_id", "text")
-    return source.mapInArrow(compute, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, bits long")
+    source = docs.select(*(c for c in docs.columns if c != "text"), "text")
+    return source.mapInArrow(compute, StructType([*source.drop("text").schema, StructField("bits", LongType())]))
 
 
 def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
@@ -159,12 +158,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     Each row of a repeated doc_id gets its own result row; null doc_ids stay
     null and never name a component that has another id.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(distinct.select("bits"), max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root")
-    )
+    prints = stored(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
+    rooted = _rooted(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), max_bits)
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = rooted.join(names, "root").select("bits", "component_id")
     return prints.join(classes, "bits").select(
@@ -172,18 +167,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     )
 
 
+def _rooted(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """`distinct` fingerprints with `root`, which names their group."""
+    roots = connected_components(near_links(distinct.select("bits"), max_bits))
+    return distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents of `docs` that name their component: one of each near-duplicate group.
+    """One document of each near-duplicate group of `docs`: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id count as one document. Rows without a doc_id
-    cannot be told apart and are never removed.
+    Rows that repeat a doc_id with unrelated texts are in different groups, and
+    each group keeps its own. Rows without a doc_id cannot be told apart and are
+    never removed.
     """
-    kept = stored(
-        near_duplicates(docs, shingle_words, max_bits)
-        .where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id")).count(),
-        "kept",
-    )
-    out = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
-    if not kept.where("count > 1").isEmpty():
-        out = out.dropDuplicates(["doc_id"])
+    text_key = F.xxhash64("text")
+    prints = stored(fingerprints(docs.select("doc_id", text_key.alias("text_key"), "text"), shingle_words), "fingerprints")
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    rooted = _rooted(prints.groupBy("bits").agg(F.min(named).alias("first")), max_bits)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).where("first is not null")
+    kept = stored(kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_text")), "kept")
+    same = (F.col("doc_id") == F.col("kept_id")) & (F.col("text_key") == F.col("kept_text"))
+    copies = prints.join(kept, same, "left_semi").groupBy("doc_id", "text_key").count().where("count > 1")
+    out = docs.join(kept, (docs["doc_id"] == kept["kept_id"]) & (text_key == kept["kept_text"]), "left_semi")
+    if not copies.isEmpty():
+        out = out.dropDuplicates(["doc_id", "text"])
     return out.unionByName(docs.where("doc_id is null"))
