@@ -7,14 +7,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import ODD_TEXTS
-from tillroll.llm import packing, token_planes, trie_bpe
+from tillroll.llm import packing, piece_bpe, token_planes, trie_bpe
 from tillroll.llm.tokens import WordEncoder
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def _texts():
@@ -37,6 +39,25 @@ def test_trie_encoder_equals_the_library(documents):
     assert [r.decoded for r in rows] == [library.decode(i, skip_special_tokens=False) for i in ids]
 
 
+def test_piece_encoder_equals_the_library(documents, odd_documents):
+    texts = [*_texts(), "\u2581a \u2581", " " * 300 + "x", "a" * 30_000, "<s> <0x41> <unk>", "\x00", "((){}};;==", "x².³", "ｆｕｌｌ 𓀀"]
+    library = SentencePieceProcessor(model_file=PIECES)
+    rows = sorted(piece_bpe.encoded(documents(texts), PIECES).collect())
+    assert [r.ids for r in rows] == [",".join(map(str, library.encode(t))) for t in texts]
+    assert [(r.n_tokens, r.decoded) for r in rows] == [(len(i), library.decode(i)) for i in map(library.encode, texts)]
+    odd = piece_bpe.encoded(odd_documents, PIECES)
+    want = Counter(len(library.encode(r.text or "")) for r in odd_documents.collect())
+    assert Counter(r.n_tokens for r in odd.collect()) == want
+    assert piece_bpe.encoded(odd_documents.limit(0), PIECES).count() == 0
+
+
+def test_piece_encoder_steps_back_and_forgets(monkeypatch):
+    monkeypatch.setattr(piece_bpe, "REMEMBERED", 50)
+    encoder, library = piece_bpe.PieceEncoder(PIECES), SentencePieceProcessor(model_file=PIECES)
+    for text in _texts():
+        assert encoder.encode(text)[0] == ",".join(map(str, library.encode(text)))
+
+
 def test_packing_equals_best_fit_decreasing():
     for seed in range(150):
         rng = random.Random(seed)

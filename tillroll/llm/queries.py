@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    centroids,
+    lexical_search,
     packing,
     passages,
     personal_data,
+    piece_bpe,
     quality,
     simhash,
     suffix_tree_lm,
@@ -105,3 +108,18 @@ def word_encodings(spark: SparkSession, root: str) -> DataFrame:
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document; a tenth of them is held out of training."""
     return suffix_tree_lm.text_scores(_table(spark, root, "documents"), training=~toxicity.held_out(10))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every 64-component embedding after three rounds of k-means with 16 centroids."""
+    return centroids.clustered(_table(spark, root, "embeddings"), clusters=16, rounds=3, width=64)
+
+
+def piece_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece encoding and of its decoded text."""
+    return piece_bpe.encoding_digests(_table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item's terms."""
+    return lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), limit=10)
