@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
+from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +18,7 @@ from tillroll.operators import maintenance as M
 from tillroll.plans import ingest
 from tillroll.sources.store import CommitConflict
 from tillroll.sources.tables import scan_table, table_path
-from tillroll.streaming import feed
+from tillroll.streaming import feed, hourly_sales
 
 
 def test_batch_ingest_publishes_decisions_and_effects(spark, sf001, workdir):
@@ -94,13 +98,11 @@ def test_stream_queries_match_sql(spark, sf001, workdir):
     assert_same(
         C.stream_order_totals(spark, sf001, f"{workdir}/c"), con, M.RECALC_ORDER_TOTALS_SQL
     )
+    assert_same(C.stream_hourly_sales(spark, sf001, f"{workdir}/d"), con, hourly_sales.HOURLY_SALES_SQL)
 
 
 def _made_up_feed(spark, root):
     """A builder of feed rows with a fresh id for an existing order and product."""
-    import datetime as dt
-    from decimal import Decimal
-
     order_id = scan_table(spark, root, S.ORDERS).first()["order_id"]
     product_id = scan_table(spark, root, S.PRODUCTS).first()["product_id"]
     at = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
@@ -123,34 +125,15 @@ def test_stream_is_exact_when_a_batch_is_split_between_micro_batches(spark, sf00
     # Two identical copies of a line in batch 1 arrive in different micro-batches;
     # together they tie, so both lose and the batch 2 line of the same id wins.
     writer(rows(1), 0)
-    writer(rows(1), 1)
-    writer(rows(2), 2)
-    feed.flush(wh)
+    assert feed.accepted_lines(wh).count() == 1
+    writer(rows(2), 1)
+    writer(rows(1), 2)
     got = sorted(tuple(r) for r in ingest.decisions_of(wh).collect())
     assert got == [(1, 10**12, False, "primary_key"), (1, 10**12, False, "primary_key"),
                    (2, 10**12, True, None)]
     assert feed.accepted_lines(wh).count() == 1
 
 
-def test_stream_refuses_rows_arriving_out_of_delivery_order(spark, sf0001, workdir):
-    rows = _made_up_feed(spark, sf0001)
-    wh = ingest.open_warehouse(spark, f"{workdir}/wh")
-    ingest.register_base(wh, sf0001)
-    writer = feed.epoch_writer(wh)
-    writer(rows(5), 0)
-    writer(rows(6, item=10**12 + 1), 1)  # batch 6 makes the batch 5 line final
-    published = wh.version().number
-    # A line of the same id from an earlier delivery batch arrives too late.
-    with pytest.raises(feed.OutOfOrderFeed):
-        writer(rows(2), 2)
-    assert wh.version().number == published
-    # A later redelivery is fine: it is simply rejected.
-    writer(rows(7), 2)
-    feed.flush(wh)
-    accepted = {r.order_item_id for r in feed.accepted_lines(wh).collect()}
-    assert accepted == {10**12, 10**12 + 1}
-
-
 def test_a_new_checkpoint_and_a_batch_in_halves_lose_no_row(spark, sf0001, workdir):
     the_feed = scan_table(spark, sf0001, S.ITEM_FEED)
     streamed = ingest.open_warehouse(spark, f"{workdir}/streamed")
@@ -194,3 +177,119 @@ def test_an_unfinished_commit_stays_invisible(spark, sf0001, workdir, monkeypatc
     assert wh.commit().number == first.number + 1
     with pytest.raises(CommitConflict):
         wh.commit(base=first)
+
+
+START = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
+
+
+def _small_warehouse(spark, root):
+    """Made-up tables: orders 1 to 6 (order 2 stored twice), products 1 to 3, line ids 1 to 9."""
+    wh = hourly_sales.open_live_warehouse(spark, root)
+    day = dt.date(2026, 7, 1)
+    orders = [(i, 1, 1 + i % 2, None, day, "completed", Decimal("7.00")) for i in (1, 2, 2, 3, 4, 5, 6)]
+    lines = [(i, 1 + i % 6, 1 + i % 3, i, Decimal("1.25") if i % 4 else None) for i in range(1, 10)]
+    products = [(i, "made up", 1, Decimal("2.00"), None, None if i == 3 else 50) for i in (1, 2, 3)]
+    tables = {S.ORDERS: orders, S.ORDER_ITEMS: lines, S.PRODUCTS: products}
+    parts = {t: [wh.write_part(t, spark.createDataFrame(rows, S.SCHEMAS[t]))] for t, rows in tables.items()}
+    wh.commit(replace=parts, restart=True)
+    return wh
+
+
+def _random_feed(rng, batches):
+    """Made-up feed rows by batch: ids delivered again, ties, unknown keys, faulty values."""
+    out = {}
+    for batch in range(batches):
+        out[batch] = [
+            (
+                batch, START + dt.timedelta(minutes=rng.choice((0, 20, 70, 130))), rng.choice((3, *range(100, 108))),
+                rng.choice((1, 2, 3, 4, 5, 6, 6, 77)), rng.choice((1, 2, 3, 3, 88)), rng.choice((1, 2, 3, 0)),
+                rng.choice((Decimal("0.99"), Decimal("10.00"), None)),
+            )
+            for _ in range(rng.randint(1, 6))
+        ]
+    return out
+
+
+def _winners(rows):
+    """The accepted rows of a feed, judged one id at a time."""
+    valid = defaultdict(Counter)
+    for r in rows:
+        if None not in r and r[2] > 9 and r[3] < 7 and r[4] < 4 and r[5] > 0:
+            valid[r[2]][r[:2]] += 1
+    first = {i: min((k for k, n in seen.items() if n == 1), default=None) for i, seen in valid.items()}
+    return [r for r in rows if None not in r and r[3] < 7 and r[4] < 4 and r[5] > 0 and first.get(r[2]) == r[:2]]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_files_in_any_order_publish_corrections_and_end_alike(spark, workdir, monkeypatch, seed):
+    monkeypatch.setattr("tillroll.sources.store.MERGE_PARTS", 2)
+    rng = random.Random(seed)
+    batches = _random_feed(rng, 9)
+    landing_order = rng.sample(sorted(batches), len(batches))
+    landing = f"{workdir}/landing"
+    history, landed = [], []
+    for at, batch in enumerate(landing_order):
+        spark.createDataFrame(batches[batch], S.SCHEMAS[S.ITEM_FEED]).coalesce(1).write.parquet(f"{workdir}/{batch}")
+        os.makedirs(landing, exist_ok=True)
+        name = next(n for n in os.listdir(f"{workdir}/{batch}") if n.endswith(".parquet"))
+        os.rename(f"{workdir}/{batch}/{name}", f"{landing}/{batch}.parquet")
+        os.utime(f"{landing}/{batch}.parquet", (1_800_000_000 + at,) * 2)
+        landed += batches[batch]
+        won = _winners(landed)
+        history += [(batch, r[2], r in won) for r in batches[batch]]
+    final = _winners(landed)
+
+    wh = _small_warehouse(spark, f"{workdir}/wh")
+    run = dict(max_files_per_trigger=(1, 4, 9)[seed], followers=(hourly_sales.keep_hourly_sales,))
+    feed.run_to_end(spark, landing, wh, f"{workdir}/checkpoint", **run)
+
+    found = feed.decision_history(wh).collect()
+    assert Counter((r.batch_id, r.order_item_id, r.first_accepted) for r in found) == Counter(history)
+    assert Counter((r.batch_id, r.order_item_id, r.accepted) for r in found) == Counter(
+        (r[0], r[2], r in final) for r in landed
+    )
+    lines = wh.loaded(S.ORDER_ITEMS, wh.version()).collect()
+    assert Counter(map(tuple, wh.read(S.ORDER_ITEMS).collect())) == Counter([*map(tuple, lines), *(r[2:] for r in final)])
+    taken = Counter()
+    for r in final:
+        taken[r[4]] += r[5]
+    assert dict(map(tuple, feed.stock_levels(wh).collect())) == {1: 50 - taken[1], 2: 50 - taken[2], 3: None}
+    totals = {i: Decimal("7.00") for i in range(1, 7)}
+    for order in {r[3] for r in final}:
+        amounts = [r[3] * r[4] for r in map(tuple, lines) if r[1] == order and r[4] is not None]
+        totals[order] = sum(amounts) + sum(r[5] * r[6] for r in final if r[3] == order)
+    assert sorted(map(tuple, feed.order_totals(wh).collect())) == sorted([*totals.items(), (2, totals[2])])
+    hours = defaultdict(list)
+    for r in final:
+        hours[r[1].replace(minute=0), 1 + r[3] % 2].append(r)
+    want = {
+        (*cell, len({r[3] for r in some}), sum(r[5] for r in some), sum(r[5] * r[6] for r in some))
+        for cell, some in hours.items()
+    }
+    live = hourly_sales.hourly_sales(wh).collect()
+    assert {(r[0].astimezone(dt.timezone.utc), *r[1:]) for r in live} == want and len(live) == len(want)
+
+
+def test_a_later_batch_reads_only_the_buckets_of_its_keys(spark, sf0001, workdir):
+    wh = ingest.open_warehouse(spark, f"{workdir}/wh")
+    ingest.register_base(wh, sf0001)
+    version = ingest.with_lookups(wh)
+    rows = _made_up_feed(spark, sf0001)(1)
+    for table in (ingest.KNOWN_ORDERS, ingest.KNOWN_LINES):
+        found = ingest.looked_up(wh, version, table, rows)
+        scan = found._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(bucket" in scan
+        whole = wh.read(table, version)
+        assert 0 < found.count() < whole.count() / 8
+        assert whole.select("bucket").distinct().count() == 16
+
+
+def test_lines_appended_by_hand_count_in_later_totals(spark, workdir):
+    wh = _small_warehouse(spark, f"{workdir}/wh")
+    line = (0, START, 100, 1, 1, 1, Decimal("2.00"))  # made-up feed lines of order 1
+    ingest.ingest_feed(wh, spark.createDataFrame([line], S.SCHEMAS[S.ITEM_FEED]))
+    before = dict(map(tuple, ingest.current_order_totals(wh).collect()))[1]
+    wh.append_rows(S.ORDER_ITEMS, spark.createDataFrame([(50, 1, 1, 1, Decimal("5.00"))], S.SCHEMAS[S.ORDER_ITEMS]))
+    more = [(1, START, i, 1, 1, 1, Decimal("3.00")) for i in (50, 101)]
+    ingest.apply_batch(wh, spark.createDataFrame(more, S.SCHEMAS[S.ITEM_FEED]))
+    assert dict(map(tuple, ingest.current_order_totals(wh).collect()))[1] == before + 8

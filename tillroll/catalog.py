@@ -21,7 +21,7 @@ from tillroll.plans import cohorts, customers, generate, ingest, kpis, products,
 from tillroll.session import checkpoint_dir, scratch_path
 from tillroll.sources import export, layouts
 from tillroll.sources.tables import load_dataset_tables, scan_table, table_path
-from tillroll.streaming import feed
+from tillroll.streaming import feed, hourly_sales
 
 
 def _t(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -360,6 +360,16 @@ def stream_order_totals(spark: SparkSession, root: str, location: str | None = N
     return feed.order_totals(_streamed(spark, root, location))
 
 
+def stream_hourly_sales(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Streams the feed into a warehouse; returns the accepted sales per hour and store."""
+    base = location or scratch_path(spark, "hourly")
+    wh = hourly_sales.open_live_warehouse(spark, f"{base}/warehouse")
+    ingest.register_base(wh, root)
+    source = table_path(root, S.ITEM_FEED)
+    feed.run_to_end(spark, source, wh, f"{base}/checkpoint", followers=(hourly_sales.keep_hourly_sales,))
+    return hourly_sales.hourly_sales(wh)
+
+
 # Scans, sinks, layouts and publishing
 
 

@@ -1,108 +1,180 @@
-"""Applying delivered batches of new order lines to a published warehouse.
-
-Each run judges the pending feed rows against the latest published version,
-then publishes in one commit: the accepted lines appended to the order lines,
-the products with their new stock levels, the recomputed totals of the
-touched orders, and every feed row's decision (the rejected ones are the
-quarantine). A run that stops before committing leaves nothing visible and the
-next run redoes it; a run after a commit skips the rows that have a decision.
-
-Order totals are kept as an append-only table of overrides rather than by
-rewriting the whole order table for every batch: ``current_orders`` applies
-the latest override of each order.
+"""Applying delivered feed rows to a published warehouse.
+
+A commit judges newly landed rows together with all that landed before and
+publishes everything that follows from it at once: the rows' decisions, the
+products with their new stock levels and the totals of the touched orders. A
+run that stops before committing leaves nothing visible and the next run
+redoes it; a run after a commit skips the rows that have a decision.
+
+Rows may land in any order. Where a late row overturns a published decision,
+the commit holds a correction, and lines, stock and totals follow it. The final
+decisions are those of judging the whole feed at once.
+
+What a commit writes grows with its own rows, not with the tables:
+
+* ``feed_decisions`` is a log of decisions and corrections. The order lines are the
+  loaded lines and the rows that the log accepts.
+* ``order_total_updates`` is a log of new order totals; readers of the orders see the
+  latest one of each order.
+* From the second commit on, known orders with their line sums and known line ids
+  are looked up in tables cut into buckets by key: only the buckets of the
+  batch's keys are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schema as S
+from tillroll.functions.money import line_amount, money
 from tillroll.operators import maintenance
+from tillroll.operators.joins import semi_join_by_keys
 from tillroll.sources.store import Version, Warehouse
 
 FEED_DECISIONS = "feed_decisions"
 ORDER_TOTALS = "order_total_updates"
-FEED_PENDING = "feed_pending"
+KNOWN_ORDERS = "known_orders"
+KNOWN_LINES = "known_lines"
+
+# Keys in a bucket of a lookup table, and the fewest and most buckets.
+BUCKET_KEYS = 2_000_000
+BUCKETS = (16, 10_000)
 
+TOTAL = T.DecimalType(38, 2)
 DECISIONS_SCHEMA = T.StructType(
     list(S.SCHEMAS[S.ITEM_FEED].fields)
     + [
+        T.StructField("contends", T.BooleanType(), True),
+        T.StructField("correction", T.BooleanType(), True),
+        T.StructField("first_accepted", T.BooleanType(), True),
         T.StructField("accepted", T.BooleanType(), True),
         T.StructField("rule", T.StringType(), True),
+        T.StructField("version", T.LongType(), True),
     ]
 )
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType(), True),
-        T.StructField("total_amount", T.DecimalType(38, 2), True),
+        T.StructField("total_amount", TOTAL, True),
+        T.StructField("feed_lines", T.LongType(), True),
         T.StructField("version", T.LongType(), True),
     ]
 )
+KNOWN_ORDERS_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType(), True),
+        T.StructField("line_sum", TOTAL, True),
+        T.StructField("bucket", T.IntegerType(), True),
+    ]
+)
+KNOWN_LINES_SCHEMA = T.StructType(
+    [T.StructField("order_item_id", T.LongType(), True), T.StructField("bucket", T.IntegerType(), True)]
+)
 INGEST_SCHEMAS = {
     FEED_DECISIONS: DECISIONS_SCHEMA,
     ORDER_TOTALS: TOTALS_SCHEMA,
-    FEED_PENDING: S.SCHEMAS[S.ITEM_FEED],
+    KNOWN_ORDERS: KNOWN_ORDERS_SCHEMA,
+    KNOWN_LINES: KNOWN_LINES_SCHEMA,
 }
 
+# Called in each commit with the warehouse, the version before it and the changed
+# lines; returns parts to append to further tables.
+Follower = Callable[[Warehouse, Version, DataFrame], dict[str, list[str]]]
+
 
 class RetailWarehouse(Warehouse):
-    """A warehouse whose orders always carry their latest recomputed totals."""
+    """A warehouse whose order lines and order totals include the applied feed."""
 
     derived = {
-        S.ORDERS: ((ORDER_TOTALS,), ()),
-        S.ORDER_ITEMS: ((FEED_DECISIONS, FEED_PENDING), ("last_batch", "last_epochs")),
+        S.ORDERS: ((ORDER_TOTALS, KNOWN_ORDERS), ()),
+        S.ORDER_ITEMS: (
+            (FEED_DECISIONS, ORDER_TOTALS, KNOWN_ORDERS, KNOWN_LINES), ("last_epochs", "corrected"),
+        ),
     }
 
     def read(self, table: str, version: Version | None = None) -> DataFrame:
         version = version or self.version()
         if table == S.ORDERS and version.tables.get(ORDER_TOTALS):
             return current_orders(self, version)
+        if table == S.ORDER_ITEMS and version.tables.get(FEED_DECISIONS):
+            return self.loaded(table, version).unionByName(accepted_lines(self, version))
         return super().read(table, version)
 
-    def loaded_orders(self, version: Version) -> DataFrame:
-        """The orders as they were loaded, without recomputed totals."""
-        return super().read(S.ORDERS, version)
+    def loaded(self, table: str, version: Version) -> DataFrame:
+        """A table as it was loaded, without what the feed added."""
+        return super().read(table, version)
+
+    def append_rows(self, table: str, df: DataFrame) -> Version:
+        """Adds a batch as a new part; lookup tables that it makes stale are built anew when needed."""
+        stale = {KNOWN_ORDERS: [], KNOWN_LINES: []} if table in (S.ORDERS, S.ORDER_ITEMS) else {}
+        return self.commit(append={table: [self.write_part(table, df)]}, replace=stale)
 
 
 def open_warehouse(spark, root: str) -> RetailWarehouse:
     return RetailWarehouse(spark, root, INGEST_SCHEMAS)
 
 
-def current_orders(wh: Warehouse, version: Version | None = None) -> DataFrame:
-    """Orders with each order's latest total override applied; repeats kept."""
-    version = version or wh.version()
-    orders = wh.loaded_orders(version)
-    updates = wh.read(ORDER_TOTALS, version)
-    latest = updates.groupBy("order_id").agg(
-        F.max_by("total_amount", "version").alias("_new_total")
+def _latest_totals(wh: Warehouse, version: Version) -> DataFrame:
+    """The latest new total of every order the feed has touched."""
+    latest = F.max_by(F.struct("total_amount", "feed_lines", "version"), "version").alias("_new")
+    return wh.read(ORDER_TOTALS, version).groupBy("order_id").agg(latest).select("order_id", "_new.*")
+
+
+def _with_totals(wh: RetailWarehouse, version: Version, kind: T.DecimalType) -> DataFrame:
+    """The orders; those with an accepted line have the sum of their lines as total."""
+    orders = wh.loaded(S.ORDERS, version).withColumn("total_amount", F.col("total_amount").cast(kind))
+    new = _latest_totals(wh, version).where("feed_lines <> 0").select(
+        "order_id", F.col("total_amount").cast(kind).alias("_new_total")
     )
-    return orders.join(latest, "order_id", "left").select(
-        *[
-            F.coalesce(F.col("_new_total").cast(S.MONEY), F.col("total_amount")).alias(c)
-            if c == "total_amount"
-            else F.col(c)
-            for c in S.columns(S.ORDERS)
-        ]
+    total = F.coalesce("_new_total", "total_amount").alias("total_amount")
+    return orders.join(new, "order_id", "left").select(
+        *(total if c == "total_amount" else F.col(c) for c in S.columns(S.ORDERS))
     )
 
 
-def current_order_totals(wh: Warehouse, version: Version | None = None) -> DataFrame:
-    """(order_id, total_amount) per order row, with overrides at full precision."""
-    version = version or wh.version()
-    updates = wh.read(ORDER_TOTALS, version)
-    latest = updates.groupBy("order_id").agg(
-        F.max_by("total_amount", "version").alias("_new_total")
-    )
-    return wh.loaded_orders(version).join(latest, "order_id", "left").select(
-        "order_id",
-        F.coalesce(F.col("_new_total"), F.col("total_amount").cast(T.DecimalType(38, 2))).alias(
-            "total_amount"
-        ),
+def current_orders(wh: RetailWarehouse, version: Version | None = None) -> DataFrame:
+    """Orders with the latest total of each; repeats kept."""
+    return _with_totals(wh, version or wh.version(), S.MONEY)
+
+
+def current_order_totals(wh: RetailWarehouse, version: Version | None = None) -> DataFrame:
+    """(order_id, total_amount) per order row, new totals at full precision."""
+    return _with_totals(wh, version or wh.version(), TOTAL).select("order_id", "total_amount")
+
+
+def _corrected(log: DataFrame) -> DataFrame:
+    """The log's decisions with the latest correction of each applied."""
+    # A correction names its row by id, batch and arrival: rows tied on all three are never accepted.
+    key = ["order_item_id", "batch_id", "arrived_at"]
+    fixes = log.where("correction").groupBy(*key).agg(F.max_by("accepted", "version").alias("_fixed"))
+    accepted = F.coalesce("_fixed", "accepted")
+    rule = F.when(F.col("_fixed").isNull(), F.col("rule")).when(~F.col("_fixed"), F.lit("primary_key"))
+    return log.where("not correction").join(fixes, key, "left").select(
+        *(accepted.alias(c) if c == "accepted" else rule.alias(c) if c == "rule" else c for c in log.columns)
     )
 
 
+def judged_rows(wh: Warehouse, version: Version | None = None) -> DataFrame:
+    """Every judged feed row with its current decision, and the one when its file had landed."""
+    version = version or wh.version()
+    log = wh.read(FEED_DECISIONS, version)
+    return _corrected(log) if version.meta.get("corrected") else log
+
+
+def accepted_lines(wh: Warehouse, version: Version | None = None) -> DataFrame:
+    """The accepted feed rows as order lines."""
+    return judged_rows(wh, version).where("accepted").select(*S.LINE_COLUMNS)
+
+
+def decisions_of(wh: Warehouse) -> DataFrame:
+    """(batch_id, order_item_id, accepted, rule) of every judged feed row."""
+    return judged_rows(wh).select(*maintenance.DECISION_COLUMNS)
+
+
 def pending_rows(wh: Warehouse, feed: DataFrame, version: Version) -> DataFrame:
     """Feed rows that no earlier run has judged.
 
@@ -113,7 +185,7 @@ def pending_rows(wh: Warehouse, feed: DataFrame, version: Version) -> DataFrame:
     if not version.tables.get(FEED_DECISIONS):
         return feed
     key = ["batch_id", "order_item_id"]
-    judged = wh.read(FEED_DECISIONS, version).groupBy(*key).agg(F.count("*").alias("_judged"))
+    judged = wh.read(FEED_DECISIONS, version).where("not correction").groupBy(*key).agg(F.count("*").alias("_judged"))
     judged = judged.select(*(F.col(c).alias(f"_{c}") for c in key), "_judged")
     same = feed["batch_id"].eqNullSafe(judged["_batch_id"]) & feed["order_item_id"].eqNullSafe(judged["_order_item_id"])
     known = feed.join(judged, same, "left")
@@ -122,54 +194,116 @@ def pending_rows(wh: Warehouse, feed: DataFrame, version: Version) -> DataFrame:
     return known.where("_judged is null").select(*feed.columns).unionByName(rest.select(*feed.columns))
 
 
+# Lookup tables
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def with_lookups(wh: RetailWarehouse) -> Version:
+    """The latest version, with lookup tables for the keys of later batches."""
+    version = wh.version()
+    if version.tables.get(KNOWN_ORDERS) and version.tables.get(KNOWN_LINES):
+        return version
+    lines = wh.loaded(S.ORDER_ITEMS, version).select("order_item_id").where("order_item_id is not null").distinct()
+    sums = wh.read(S.ORDER_ITEMS, version).groupBy("order_id").agg(money(F.sum(line_amount())).alias("line_sum"))
+    orders = wh.loaded(S.ORDERS, version).select("order_id").where("order_id is not null").distinct()
+    few, many = BUCKETS
+    buckets = min(max(few, wh.loaded(S.ORDER_ITEMS, version).count() // BUCKET_KEYS), many)
+    parts = {}
+    for table, rows, key in (
+        (KNOWN_ORDERS, orders.join(sums, "order_id", "left"), "order_id"),
+        (KNOWN_LINES, lines, "order_item_id"),
+    ):
+        dealt = rows.withColumn("bucket", _bucket(key, buckets)).repartition("bucket")
+        parts[table] = [wh.write_part(table, dealt, partition_by="bucket")]
+    return wh.commit(replace=parts, meta={"buckets": buckets, "summed": version.number}, base=version)
+
+
+def looked_up(wh: Warehouse, version: Version, table: str, keys: DataFrame) -> DataFrame:
+    """The rows of a lookup table in the buckets that `keys` fall in."""
+    key = wh.schemas[table].fieldNames()[0]
+    # At most one value per bucket.
+    found = keys.select(_bucket(key, version.meta["buckets"])).distinct().collect()
+    return wh.read(table, version).where(F.col("bucket").isin([r.bucket for r in found]))
+
+
+# Applying rows
+
+
+def _new_totals(wh: RetailWarehouse, base: Version, changes: DataFrame) -> DataFrame:
+    """The totals of the orders whose lines change."""
+    totals = changes.groupBy("order_id").agg(
+        F.sum(line_amount() * F.col("sign")).alias("_amount"), F.sum("sign").alias("_lines")
+    )
+    if base.tables.get(KNOWN_ORDERS):
+        loaded = looked_up(wh, base, KNOWN_ORDERS, changes).select("order_id", "line_sum")
+    else:
+        lines = wh.read(S.ORDER_ITEMS, base).select("order_id", "quantity", "unit_price")
+        loaded = semi_join_by_keys(lines, changes, "order_id").groupBy("order_id").agg(
+            money(F.sum(line_amount())).alias("line_sum")
+        )
+    totals = totals.join(loaded, "order_id", "left")
+    before, feed_lines = F.col("line_sum"), F.lit(0)
+    if base.tables.get(ORDER_TOTALS):
+        touched = semi_join_by_keys(_latest_totals(wh, base), changes, "order_id")
+        totals = totals.join(touched, "order_id", "left")
+        # The lookup table's sums hold all lines of the version that it was built from.
+        newer = F.col("version") > base.meta["summed"]
+        before = F.when(newer, F.col("total_amount")).otherwise(F.col("line_sum"))
+        feed_lines = F.coalesce("feed_lines", F.lit(0))
+    return totals.select(
+        "order_id",
+        money(F.coalesce(before, F.lit(0).cast(TOTAL)) + F.col("_amount")).alias("total_amount"),
+        (feed_lines + F.col("_lines")).alias("feed_lines"),
+        F.lit(base.number + 1).alias("version"),
+    )
+
+
 def apply_batch(
-    wh: Warehouse,
-    rows: DataFrame,
-    meta: dict | None = None,
-    also_replace: dict[str, list[str]] | None = None,
+    wh: RetailWarehouse, rows: DataFrame, meta: dict | None = None, followers: tuple[Follower, ...] = ()
 ) -> Version:
-    """Judges `rows` against the latest version and publishes all effects in one commit.
+    """Judges `rows` and publishes all effects in one commit.
 
-    `also_replace` adds other table parts (written beforehand) to the same commit.
+    `rows` has the feed columns and may have `landing`, text that sorts the files of
+    the rows by landing; without it they have all landed together.
     """
     base = wh.version()
-    items = wh.read(S.ORDER_ITEMS, base)
-    orders = wh.loaded_orders(base)
+    earlier = None
+    lines, orders = wh.loaded(S.ORDER_ITEMS, base), wh.loaded(S.ORDERS, base)
+    if base.tables.get(FEED_DECISIONS):
+        base = with_lookups(wh)
+        lines, orders = (looked_up(wh, base, t, rows) for t in (KNOWN_LINES, KNOWN_ORDERS))
+        log = wh.read(FEED_DECISIONS, base).where("contends")
+        earlier = _corrected(semi_join_by_keys(log, rows, "order_item_id"))
     products = wh.read(S.PRODUCTS, base)
-
-    # The decisions are written once and every effect is derived from that
-    # stored part, so the steps below cannot see different judgements.
-    decided = maintenance.classify_feed(rows, items, orders, products)
-    decisions_part = wh.write_part(FEED_DECISIONS, decided)
-    decisions = wh.spark.read.schema(DECISIONS_SCHEMA).parquet(decisions_part)
-    accepted = decisions.where("accepted").select(*S.LINE_COLUMNS)
-
-    lines_part = wh.write_part(S.ORDER_ITEMS, accepted)
-    stored_lines = wh.spark.read.schema(S.SCHEMAS[S.ORDER_ITEMS]).parquet(lines_part)
-    stock_part = wh.write_part(S.PRODUCTS, maintenance.decrement_stock_table(products, stored_lines))
-    totals = maintenance.order_line_totals(items, stored_lines).select(
-        "order_id",
-        F.col("new_total").alias("total_amount"),
-        F.lit(base.number + 1).cast("long").alias("version"),
-    )
-    totals_part = wh.write_part(ORDER_TOTALS, totals)
-
-    last = decisions.agg(F.max("batch_id")).collect()[0][0]
-    new_meta = dict(meta or {})
-    if last is not None:
-        new_meta["last_batch"] = max(int(last), int(base.meta.get("last_batch") or last))
-    elif "last_batch" not in base.meta:
-        new_meta["last_batch"] = None
-    return wh.commit(
-        replace={S.PRODUCTS: [stock_part], **(also_replace or {})},
-        append={S.ORDER_ITEMS: [lines_part], FEED_DECISIONS: [decisions_part],
-                ORDER_TOTALS: [totals_part]},
-        meta=new_meta,
-        base=base,
+    if "landing" not in rows.columns:
+        rows = rows.withColumn("landing", F.lit(""))
+
+    # Decisions are written once and every effect is derived from that stored
+    # part, so the steps below cannot see different judgements.
+    judged = maintenance.judge_landed(maintenance.with_fault(rows, lines, orders, products), earlier)
+    part = wh.write_part(FEED_DECISIONS, judged.withColumn("version", F.lit(base.number + 1)))
+    stored = wh.read_parts(FEED_DECISIONS, [part])
+    sign = F.when(F.col("accepted"), 1).otherwise(-1).alias("sign")
+    changes = stored.where("accepted or correction").select("arrived_at", *S.LINE_COLUMNS, sign)
+
+    taken = changes.withColumn("quantity", F.col("quantity") * F.col("sign"))
+    stock = wh.write_part(S.PRODUCTS, maintenance.decrement_stock_table(products, taken))
+    append = {FEED_DECISIONS: [part], ORDER_TOTALS: [wh.write_part(ORDER_TOTALS, _new_totals(wh, base, changes))]}
+    for follower in followers:
+        append |= follower(wh, base, changes)
+    corrected = base.meta.get("corrected") or (earlier is not None and not stored.where("correction").isEmpty())
+    version = wh.commit(
+        replace={S.PRODUCTS: [stock]}, append=append, meta={**(meta or {}), "corrected": bool(corrected)}, base=base
     )
+    for table in append:
+        version = wh.merge_small_parts(table)
+    return version
 
 
-def ingest_feed(wh: Warehouse, feed: DataFrame, batches_per_commit: int | None = None) -> Version:
+def ingest_feed(wh: RetailWarehouse, feed: DataFrame, batches_per_commit: int | None = None) -> Version:
     """Applies every pending delivery batch, optionally a few batches per commit.
 
     The result does not depend on how the batches are grouped into commits.
@@ -194,11 +328,6 @@ def ingest_feed(wh: Warehouse, feed: DataFrame, batches_per_commit: int | None =
     return wh.version()
 
 
-def decisions_of(wh: Warehouse) -> DataFrame:
-    """(batch_id, order_item_id, accepted, rule) of every judged feed row."""
-    return wh.read(FEED_DECISIONS).select(*maintenance.DECISION_COLUMNS)
-
-
 def register_base(wh: Warehouse, root: str) -> Version:
     """Publishes the stored retail tables under `root` as the first version, without copying."""
     from tillroll.sources.tables import scan_table, table_path
@@ -206,4 +335,3 @@ def register_base(wh: Warehouse, root: str) -> Version:
     for table in (S.ORDER_ITEMS, S.ORDERS, S.PRODUCTS):
         scan_table(wh.spark, root, table)  # fails on a schema mismatch
     return wh.register({t: table_path(root, t) for t in (S.ORDER_ITEMS, S.ORDERS, S.PRODUCTS)})
-
