@@ -116,6 +116,35 @@ def test_rfm(ds):
     ]
 
 
+def test_rfm_scores_reach_every_segment(spark):
+    # Made-up buyers: two for each score of recency, frequency and spending.
+    scores = {
+        1: (5, 5, 5, "Champions"), 2: (5, 3, 1, "Loyal Customers"), 3: (4, 4, 2, "Loyal Customers"),
+        4: (4, 1, 3, "New / Promising"), 5: (3, 5, 4, "Needs Attention"), 6: (3, 2, 5, "Needs Attention"),
+        7: (2, 4, 1, "At Risk (High Value)"), 8: (2, 1, 2, "Lost / Churned"), 9: (1, 3, 3, "Needs Attention"),
+        10: (1, 2, 4, "Lost / Churned"),
+    }
+    orders = [
+        (10 * buyer + n, buyer, 1, None, dt.date(2026, 8, 1) - dt.timedelta(30 * r), "completed", D(100 * m if n == 0 else 0))
+        for buyer, (r, f, m, _) in scores.items() for n in range(f)
+    ]
+    table = spark.createDataFrame(orders, S.SCHEMAS[S.ORDERS])
+    found = customers.rfm_scores(table).select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        "recency_score", "frequency_score", "monetary_score", "rfm_total", "segment",
+    )
+    assert sorted(rows(found)) == [
+        (buyer, 30 * r, f, 100 * m, r, f, m, r + f + m, segment) for buyer, (r, f, m, segment) in scores.items()
+    ]
+    turned = customers.rfm_scores(table, recent_is_high=True).select("customer_id", "recency_score")
+    assert dict(map(tuple, turned.collect())) == {buyer: 6 - s[0] for buyer, s in scores.items()}
+    assert sorted((r[0], r[1], r[2]) for r in rows(customers.rfm_segment_summary(table))) == [
+        ("At Risk (High Value)", 1, 100), ("Champions", 1, 500), ("Lost / Churned", 2, 600),
+        ("Loyal Customers", 2, 300), ("Needs Attention", 3, 1200), ("New / Promising", 1, 300),
+    ]
+    assert [r[0] for r in rows(customers.rfm_customers(table, limit=3))] == [1, 5, 3]
+
+
 def test_cohorts(ds):
     assert rows(cohorts.cohort_activity(ds.orders)) == [
         ("2023-01", 0, 2),

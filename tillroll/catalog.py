@@ -13,11 +13,26 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import schema as S
 from tillroll.functions.random import uniform_int
 from tillroll.operators import integrity, maintenance, sampling
-from tillroll.plans import cohorts, customers, generate, ingest, kpis, products, publishing, trends
+from tillroll.plans import (
+    accounts,
+    baskets,
+    cleaning,
+    cohorts,
+    customers,
+    demand,
+    generate,
+    ingest,
+    kpis,
+    products,
+    publishing,
+    repurchase,
+    trends,
+)
 from tillroll.session import checkpoint_dir, scratch_path
 from tillroll.sources import export, layouts
 from tillroll.sources.tables import load_dataset_tables, scan_table, table_path
@@ -120,6 +135,25 @@ def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_ltv(_t(spark, root, S.CUSTOMERS), _orders(spark, root))
 
 
+def unify_customers(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Writes which account every customer belongs to; returns orders and lifetime value per account."""
+    path = location or scratch_path(spark, "customer-accounts")
+    accounts.account_map(_t(spark, root, S.CUSTOMERS)).write.parquet(path)
+    return accounts.account_values(spark.read.parquet(path), _orders(spark, root))
+
+
+def repurchase_scores(spark: SparkSession, root: str, cut: dt.date = repurchase.CUT) -> DataFrame:
+    """Every buyer's chance of another completed order within 90 days after `cut`."""
+    checkpoint_dir(spark)
+    return repurchase.repurchase_scores(_orders(spark, root), cut)
+
+
+def repurchase_quality(spark: SparkSession, root: str, cut: dt.date = repurchase.CUT) -> DataFrame:
+    """How well the repurchase scores ranked buyers, and their mean beside the real share."""
+    checkpoint_dir(spark)
+    return repurchase.repurchase_quality(_orders(spark, root), cut)
+
+
 def customer_country_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Buyers, completed orders and revenue per normalised customer country."""
     return customers.customer_country_revenue(_t(spark, root, S.CUSTOMERS), _orders(spark, root))
@@ -198,6 +232,27 @@ def top_products_per_category(spark: SparkSession, root: str, n: int = 5) -> Dat
     return products.top_products_per_category(*_product_inputs(spark, root), n=n)
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share a completed order, with their lift over chance."""
+    checkpoint_dir(spark)
+    return baskets.products_bought_together(_t(spark, root, S.ORDER_ITEMS), _orders(spark, root))
+
+
+def _demand_inputs(spark, root):
+    checkpoint_dir(spark)
+    return _t(spark, root, S.PRODUCTS), _t(spark, root, S.ORDER_ITEMS), _orders(spark, root)
+
+
+def demand_forecast(spark: SparkSession, root: str, start: dt.date = demand.START) -> DataFrame:
+    """Expected units of every product in the 28 days from `start`."""
+    return demand.demand_forecast(*_demand_inputs(spark, root), start)
+
+
+def demand_forecast_errors(spark: SparkSession, root: str, start: dt.date = demand.START) -> DataFrame:
+    """Units missed by the last three forecasts, beside repeating the 28 days before."""
+    return demand.forecast_errors(*_demand_inputs(spark, root), start)
+
+
 def product_review_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean rating and review count for every product."""
     return products.product_review_stats(_t(spark, root, S.PRODUCTS), _t(spark, root, S.REVIEWS))
@@ -424,6 +479,17 @@ def register_views(spark: SparkSession, root: str, location: str | None = None)
     return spark.sql("SELECT * FROM customer_ltv")
 
 
+def refresh_views_after_feed(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Applies the whole feed to published tables; returns lifetime values before and after, read from the view."""
+    wh = ingest.open_warehouse(spark, location or scratch_path(spark, "refreshed"))
+    wh.register({t: table_path(root, t) for t in S.RETAIL_TABLES})
+    publishing.follow_views(wh)
+    before = spark.table("customer_ltv").select("customer_id", F.col("lifetime_value").alias("value_before"))
+    ingest.ingest_feed(wh, _t(spark, root, S.ITEM_FEED), settle=True)
+    after = spark.table("customer_ltv").select("customer_id", F.col("lifetime_value").alias("value_after"))
+    return before.join(after, "customer_id")
+
+
 def export_monthly_revenue(spark: SparkSession, root: str, location: str | None = None):
     """Monthly revenue exported as CSV with a header, read back as text."""
     path = location or scratch_path(spark, "export")
@@ -438,6 +504,12 @@ def load_dataset(spark: SparkSession, root: str, location: str | None = None) ->
     return violations
 
 
+def publish_clean_dataset(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Publishes the sound rows of the eight tables and sets the others aside; returns the counts."""
+    wh = ingest.open_warehouse(spark, location or scratch_path(spark, "clean"))
+    return cleaning.publish_clean_dataset(wh, _retail_tables(spark, root))
+
+
 def report_suite(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Writes the fifteen standard reports, each to its own folder."""
     out = location or scratch_path(spark, "reports")
@@ -468,18 +540,20 @@ def generate_customers(spark: SparkSession, root: str) -> DataFrame:
     return generate.generate_customers(spark, _t(spark, root, S.CUSTOMERS).count())
 
 
-def generate_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Generated orders (six per stored customer) with their lines."""
+def generate_orders(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Writes generated orders (six per stored customer) and their lines; returns the orders."""
     customers_df = _t(spark, root, S.CUSTOMERS)
     n = customers_df.count() * ORDERS_PER_CUSTOMER
-    orders, _ = generate.generate_orders(
+    orders, lines = generate.generate_orders(
         customers_df,
         _t(spark, root, S.STORES),
         _t(spark, root, S.EMPLOYEES),
         _t(spark, root, S.PRODUCTS),
         n,
     )
-    return orders
+    wh = ingest.open_warehouse(spark, location or scratch_path(spark, "generated-orders"))
+    parts = {S.ORDERS: [wh.write_part(S.ORDERS, orders)], S.ORDER_ITEMS: [wh.write_part(S.ORDER_ITEMS, lines)]}
+    return wh.read(S.ORDERS, wh.commit(replace=parts, restart=True))
 
 
 def generate_reviews(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,32 +13,15 @@ def is_completed(status: str = "status") -> Column:
     return F.col(status) == F.lit(COMPLETED)
 
 
-DEFAULT_SEGMENT = "Needs Attention"
-
-# RFM segments by the lowest and highest recency (r), frequency (f) and monetary
-# (m) quintile; the first match wins and anything unmatched needs attention.
-SEGMENT_RULES = (
-    ("Champions", {"r": (4, 5), "f": (4, 5), "m": (4, 5)}),
-    ("Loyal Customers", {"r": (4, 5), "f": (3, 5)}),
-    ("New / Promising", {"r": (4, 5), "f": (1, 2)}),
-    ("At Risk (High Value)", {"r": (1, 2), "f": (4, 5)}),
-    ("Lost / Churned", {"r": (1, 2), "f": (1, 2)}),
-)
-
-
 def segment_label(r: str, f: str, m: str) -> Column:
-    """Segment of each row from its three score columns."""
-    scores, label = {"r": F.col(r), "f": F.col(f), "m": F.col(m)}, F
-    for name, bounds in SEGMENT_RULES:
-        tests = [scores[score].between(*limits) for score, limits in bounds.items()]
-        label = label.when(reduce(Column.__and__, tests), F.lit(name))
-    return label.otherwise(F.lit(DEFAULT_SEGMENT))
-
-
-def segment_sql() -> str:
-    """The same rules as an SQL expression over columns r, f and m, for checks."""
-    cases = (
-        " AND ".join(f"{score} BETWEEN {low} AND {high}" for score, (low, high) in bounds.items()) + f" THEN '{name}'"
-        for name, bounds in SEGMENT_RULES
+    """Segment of each row from its recency, frequency and monetary quintiles; the first match wins."""
+    recent, lapsed = F.col(r) >= 4, F.col(r) <= 2
+    frequent, rare = F.col(f) >= 4, F.col(f) <= 2
+    return (
+        F.when(recent & frequent & (F.col(m) >= 4), "Champions")
+        .when(recent & ~rare, "Loyal Customers")
+        .when(recent, "New / Promising")
+        .when(lapsed & frequent, "At Risk (High Value)")
+        .when(lapsed & rare, "Lost / Churned")
+        .otherwise("Needs Attention")
     )
-    return f"CASE WHEN {' WHEN '.join(cases)} ELSE '{DEFAULT_SEGMENT}' END"

@@ -81,7 +81,7 @@ def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
     return _violations(clashing, table, "unique", column, F.col(column))
 
 
-def _orphan_values(child: DataFrame, parent: DataFrame, ref: S.Reference) -> DataFrame:
+def orphan_values(child: DataFrame, parent: DataFrame, ref: S.Reference) -> DataFrame:
     """Distinct non-null reference values of the child that match no parent key."""
     keys = parent.select(F.col(ref.parent_key).alias(ref.column)).distinct()
     referencing = child.where(F.col(ref.column).isNotNull()).select(ref.column)
@@ -96,7 +96,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, ref: S.Reference) ->
     then pick the child rows, broadcast after a size check, so the child
     table itself is never shuffled for the check.
     """
-    orphans = semi_join_by_keys(child, _orphan_values(child, parent, ref), ref.column)
+    orphans = semi_join_by_keys(child, orphan_values(child, parent, ref), ref.column)
     return _violations(orphans, ref.child, "foreign_key", ref.column, F.col(ref.column))
 
 
@@ -136,7 +136,7 @@ def unique_email_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """All nine references; one job finds and stores the orphan keys of all of them."""
     tagged = [
-        _orphan_values(tables[r.child], tables[r.parent], r).select(
+        orphan_values(tables[r.child], tables[r.parent], r).select(
             F.lit(i).alias("_ref"), F.col(r.column).alias("_key")
         )
         for i, r in enumerate(S.REFERENCES)

@@ -69,3 +69,12 @@ def known_keys(rows: DataFrame, table: DataFrame, on: str, flag: str) -> DataFra
     stats = keys.agg(*key_stats(on)).first()
     known = semi_join_sized(table.select(on), keys, on, stats).distinct()
     return _sized(known.withColumn(flag, F.lit(True)), stats)
+
+
+def with_flag(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
+    """`rows` with a column `flag`: whether `on` is among the distinct `keys`.
+
+    The keys are measured first, so `rows` are only shuffled for a large key set.
+    """
+    marked = _sized(keys.withColumn(flag, F.lit(True)), keys.agg(*key_stats(on)).first())
+    return rows.join(marked, on, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))

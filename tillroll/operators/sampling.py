@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -102,8 +103,10 @@ def sample_weighted(
     h = digest(seed, purpose, draw_key)
     # Two slices give a uniform whose precision is relative, down to 2^-104.
     fine = uniform_slice(h, 0) + uniform_slice(h, 1) / F.lit(float(2**52))
-    below = F.size(F.filter(F.lit(classes["upper"][:-1]), lambda bound: bound <= F.col("_u"))) + 1
-    picked = draws.withColumn("_u", fine).withColumn("_nth", below if len(classes["upper"]) > 1 else F.lit(1))
+    passed = [(F.col("_u") >= bound).cast("int") for bound in classes["upper"][:-1]]
+    while len(passed) > 1:  # added up in pairs, so that the expression stays shallow
+        passed = [reduce(Column.__add__, passed[i : i + 2]) for i in range(0, len(passed), 2)]
+    picked = draws.withColumn("_u", fine).withColumn("_nth", sum(passed, F.lit(1)))
     of_draw = {name: F.element_at(values, F.col("_nth")) for name, values in of_class.items()}
     offset = F.floor(uniform_slice(h, 2) * of_draw["tickets"].cast("double")).cast("long")
     picked = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_index, month_label
-from tillroll.functions.money import round_ratio, round_ratio_sql
+from tillroll.functions.money import round_ratio
 from tillroll.functions.predicates import is_completed
 
 
@@ -78,35 +78,8 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over tables registered under their stored names: a self-join of
-# completed orders with each buyer's first purchase.
-_FIRST_SQL = """
-SELECT customer_id, min(order_date) AS first_order_date
+# Reference SQL over tables registered under their stored names.
+CUSTOMER_COHORTS_SQL = """
+SELECT customer_id, min(order_date) AS first_order_date, strftime(min(order_date), '%Y-%m') AS cohort_month
 FROM shop_orders WHERE status = 'completed' GROUP BY customer_id
 """
-
-CUSTOMER_COHORTS_SQL = f"""
-SELECT customer_id, first_order_date, strftime(first_order_date, '%Y-%m') AS cohort_month
-FROM ({_FIRST_SQL})
-"""
-
-COHORT_ACTIVITY_SQL = f"""
-WITH fp AS ({_FIRST_SQL})
-SELECT strftime(fp.first_order_date, '%Y-%m') AS cohort_month,
-       CAST((year(o.order_date) - year(fp.first_order_date)) * 12
-            + month(o.order_date) - month(fp.first_order_date) AS BIGINT) AS month_number,
-       count(DISTINCT o.customer_id) AS active_customers
-FROM shop_orders o JOIN fp ON fp.customer_id = o.customer_id
-WHERE o.status = 'completed'
-GROUP BY 1, 2 ORDER BY 1, 2
-"""
-
-COHORT_RETENTION_SQL = f"""
-WITH a AS ({COHORT_ACTIVITY_SQL}),
-sizes AS (SELECT strftime(first_order_date, '%Y-%m') AS cohort_month, count(*) AS cohort_size
-          FROM ({_FIRST_SQL}) GROUP BY 1)
-SELECT a.cohort_month, a.month_number, a.active_customers, sizes.cohort_size,
-       {round_ratio_sql("100 * a.active_customers", "sizes.cohort_size", 1)} AS retention_pct
-FROM a JOIN sizes ON sizes.cohort_month = a.cohort_month
-ORDER BY 1, 2
-"""

@@ -266,8 +266,6 @@ def generate_tables(
     }
 
 
-
-
 def generate_dataset(
     wh,
     categories: DataFrame,
@@ -286,8 +284,8 @@ def generate_dataset(
     from tillroll.plans.publishing import load_dataset
 
     tables = generate_tables(categories, stores, customers, orders, reviews, per_category, seed)
-    parts = {t: wh.write_part(t, df) for t, df in tables.items()}
-    written = {t: wh.spark.read.schema(S.SCHEMAS[t]).parquet(p) for t, p in parts.items()}
+    parts = {t: [wh.write_part(t, df)] for t, df in tables.items()}
+    written = {t: wh.read_parts(t, p) for t, p in parts.items()}
     violations, version = load_dataset(wh, written, parts)
     if version is None:
         first = violations.first()

@@ -23,6 +23,8 @@ What a commit writes grows with its own rows, not with the tables:
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -90,15 +92,15 @@ class RetailWarehouse(Warehouse):
     """A warehouse whose order lines and order totals include the applied feed."""
 
     derived = {
-        S.ORDERS: ((ORDER_TOTALS, KNOWN_ORDERS), ()),
+        S.ORDERS: ((ORDER_TOTALS, KNOWN_ORDERS), ("settled",)),
         S.ORDER_ITEMS: (
-            (FEED_DECISIONS, ORDER_TOTALS, KNOWN_ORDERS, KNOWN_LINES), ("last_epochs", "corrected"),
+            (FEED_DECISIONS, ORDER_TOTALS, KNOWN_ORDERS, KNOWN_LINES), ("last_epochs", "corrected", "settled"),
         ),
     }
 
     def read(self, table: str, version: Version | None = None) -> DataFrame:
         version = version or self.version()
-        if table == S.ORDERS and version.tables.get(ORDER_TOTALS):
+        if table == S.ORDERS and version.tables.get(ORDER_TOTALS) and not version.meta.get("all_settled"):
             return current_orders(self, version)
         if table == S.ORDER_ITEMS and version.tables.get(FEED_DECISIONS):
             return self.loaded(table, version).unionByName(accepted_lines(self, version))
@@ -126,10 +128,15 @@ def _latest_totals(wh: Warehouse, version: Version) -> DataFrame:
 
 def _with_totals(wh: RetailWarehouse, version: Version, kind: T.DecimalType) -> DataFrame:
     """The orders; those with an accepted line have the sum of their lines as total."""
-    orders = wh.loaded(S.ORDERS, version).withColumn("total_amount", F.col("total_amount").cast(kind))
-    new = _latest_totals(wh, version).where("feed_lines <> 0").select(
-        "order_id", F.col("total_amount").cast(kind).alias("_new_total")
-    )
+    new = _latest_totals(wh, version)
+    if not version.meta.get("settled"):  # the stored totals are still those that were loaded
+        new = new.where("feed_lines <> 0")
+    return _replaced_totals(wh.loaded(S.ORDERS, version), new, kind)
+
+
+def _replaced_totals(orders: DataFrame, totals: DataFrame, kind: T.DecimalType) -> DataFrame:
+    orders = orders.withColumn("total_amount", F.col("total_amount").cast(kind))
+    new = totals.select("order_id", F.col("total_amount").cast(kind).alias("_new_total"))
     total = F.coalesce("_new_total", "total_amount").alias("total_amount")
     return orders.join(new, "order_id", "left").select(
         *(total if c == "total_amount" else F.col(c) for c in S.columns(S.ORDERS))
@@ -261,13 +268,42 @@ def _new_totals(wh: RetailWarehouse, base: Version, changes: DataFrame) -> DataF
     )
 
 
+def _settled_orders(wh: RetailWarehouse, base: Version, totals: DataFrame) -> tuple[list[str], int]:
+    """Parts of the orders table with `totals` written into it, and the number of buckets.
+
+    The table is cut into buckets of order ids once; after that only the buckets of
+    the touched orders are written anew.
+    """
+    old = base.tables[S.ORDERS]
+    cut = {int(m[1]): p for p in old if (m := re.search(r"/bucket=(\d+)$", p))}
+    if len(cut) == len(old):
+        buckets = base.meta["order_buckets"]
+        touched = [r.bucket for r in totals.select(_bucket("order_id", buckets)).distinct().collect()]
+        rows = wh.read_parts(S.ORDERS, [cut.pop(b) for b in touched if b in cut])
+    else:
+        rows, cut = wh.read(S.ORDERS, base), {}
+        few, many = BUCKETS
+        buckets = min(max(few, rows.count() // BUCKET_KEYS), many)
+    path = f"{wh.root}/{S.ORDERS}/settled-{uuid.uuid4().hex}"
+    new = _replaced_totals(rows, totals, S.MONEY).withColumn("bucket", _bucket("order_id", buckets))
+    new.repartition("bucket").write.partitionBy("bucket").parquet(path)
+    written = wh.spark.read.parquet(path).select("bucket").distinct().collect()
+    return [*cut.values(), *(f"{path}/bucket={r.bucket}" for r in written)], buckets
+
+
 def apply_batch(
-    wh: RetailWarehouse, rows: DataFrame, meta: dict | None = None, followers: tuple[Follower, ...] = ()
+    wh: RetailWarehouse,
+    rows: DataFrame,
+    meta: dict | None = None,
+    followers: tuple[Follower, ...] = (),
+    settle: bool = False,
 ) -> Version:
     """Judges `rows` and publishes all effects in one commit.
 
     `rows` has the feed columns and may have `landing`, text that sorts the files of
-    the rows by landing; without it they have all landed together.
+    the rows by landing; without it they have all landed together. With `settle` the
+    new totals are written into the orders table itself. An order whose accepted
+    lines are taken back after that keeps the sum of its remaining lines.
     """
     base = wh.version()
     earlier = None
@@ -291,40 +327,46 @@ def apply_batch(
 
     taken = changes.withColumn("quantity", F.col("quantity") * F.col("sign"))
     stock = wh.write_part(S.PRODUCTS, maintenance.decrement_stock_table(products, taken))
-    append = {FEED_DECISIONS: [part], ORDER_TOTALS: [wh.write_part(ORDER_TOTALS, _new_totals(wh, base, changes))]}
+    totals = wh.write_part(ORDER_TOTALS, _new_totals(wh, base, changes))
+    replace, append = {S.PRODUCTS: [stock]}, {FEED_DECISIONS: [part], ORDER_TOTALS: [totals]}
+    meta = dict(meta or {})
+    if settle:
+        replace[S.ORDERS], meta["order_buckets"] = _settled_orders(wh, base, wh.read_parts(ORDER_TOTALS, [totals]))
     for follower in followers:
         append |= follower(wh, base, changes)
     corrected = base.meta.get("corrected") or (earlier is not None and not stored.where("correction").isEmpty())
-    version = wh.commit(
-        replace={S.PRODUCTS: [stock]}, append=append, meta={**(meta or {}), "corrected": bool(corrected)}, base=base
-    )
+    meta |= {"corrected": bool(corrected), "settled": settle or bool(base.meta.get("settled")), "all_settled": settle}
+    version = wh.commit(replace=replace, append=append, meta=meta, base=base)
     for table in append:
         version = wh.merge_small_parts(table)
     return version
 
 
-def ingest_feed(wh: RetailWarehouse, feed: DataFrame, batches_per_commit: int | None = None) -> Version:
+def ingest_feed(
+    wh: RetailWarehouse, feed: DataFrame, batches_per_commit: int | None = None, settle: bool = False
+) -> Version:
     """Applies every pending delivery batch, optionally a few batches per commit.
 
-    The result does not depend on how the batches are grouped into commits.
+    The result does not depend on how the batches are grouped into commits. `settle`
+    is that of `apply_batch`.
     """
     version = wh.version()
     pending = pending_rows(wh, feed, version)
     if not batches_per_commit:
-        return apply_batch(wh, pending)
+        return apply_batch(wh, pending, settle=settle)
     batch_ids = [
         r[0]
         for r in pending.select("batch_id").where(F.col("batch_id").isNotNull()).distinct()
         .orderBy("batch_id").collect()
     ]
     if not batch_ids:
-        return apply_batch(wh, pending)
+        return apply_batch(wh, pending, settle=settle)
     for start in range(0, len(batch_ids), batches_per_commit):
         chunk = batch_ids[start : start + batches_per_commit]
         rows = pending.where(F.col("batch_id").between(chunk[0], chunk[-1]))
         if start == 0:
             rows = rows.unionByName(pending.where(F.col("batch_id").isNull()))
-        apply_batch(wh, rows)
+        apply_batch(wh, rows, settle=settle)
     return wh.version()
 
 
@@ -335,3 +377,14 @@ def register_base(wh: Warehouse, root: str) -> Version:
     for table in (S.ORDER_ITEMS, S.ORDERS, S.PRODUCTS):
         scan_table(wh.spark, root, table)  # fails on a schema mismatch
     return wh.register({t: table_path(root, t) for t in (S.ORDER_ITEMS, S.ORDERS, S.PRODUCTS)})
+
+
+# Reference SQL over tables registered under their stored names.
+VALUES_BEFORE_AND_AFTER_FEED_SQL = f"""
+WITH t AS (SELECT DISTINCT order_id, total_amount AS new_total FROM ({maintenance.RECALC_ORDER_TOTALS_SQL}))
+SELECT c.customer_id, CAST(coalesce(sum(o.total_amount), 0) AS DECIMAL(38,2)) AS value_before,
+       CAST(coalesce(sum(t.new_total), 0) AS DECIMAL(38,2)) AS value_after
+FROM shop_customers c
+LEFT JOIN (shop_orders o JOIN t ON t.order_id = o.order_id AND o.status = 'completed') ON o.customer_id = c.customer_id
+GROUP BY 1
+"""

@@ -17,7 +17,7 @@ from tillroll.sources.tables import Dataset, load_dataset_tables
 
 
 def load_dataset(
-    wh: Warehouse, tables: dict[str, DataFrame], parts: dict[str, str] | None = None
+    wh: Warehouse, tables: dict[str, DataFrame], parts: dict[str, list[str]] | None = None
 ) -> tuple[DataFrame, Version | None]:
     """Validates the eight tables and publishes them together only when nothing is violated.
 
@@ -33,8 +33,8 @@ def load_dataset(
     if not violations.isEmpty():
         return violations, None
     if parts is None:
-        parts = {t: wh.write_part(t, tables[t], check_types=True) for t in S.RETAIL_TABLES}
-    return violations, wh.commit(replace={t: [parts[t]] for t in S.RETAIL_TABLES}, restart=True)
+        parts = {t: [wh.write_part(t, tables[t], check_types=True)] for t in S.RETAIL_TABLES}
+    return violations, wh.commit(replace=parts, restart=True)
 
 
 def load_from_folder(wh: Warehouse, root: str) -> tuple[DataFrame, Version | None]:
@@ -46,8 +46,7 @@ def load_from_folder(wh: Warehouse, root: str) -> tuple[DataFrame, Version | Non
 def register_views(ds: Dataset) -> None:
     """Publishes customer_ltv and product_performance as session views for SQL clients.
 
-    A view is bound to the table version it was built on; call this again
-    after publishing a new version.
+    A view is bound to the tables it was built on; `follow_views` keeps them current.
     """
     customers.customer_ltv(ds.customers, ds.orders).createOrReplaceTempView("customer_ltv")
     products.product_performance(
@@ -55,6 +54,18 @@ def register_views(ds: Dataset) -> None:
     ).createOrReplaceTempView("product_performance")
 
 
+def follow_views(wh: Warehouse) -> None:
+    """Registers the views, now and again after every commit through `wh`.
+
+    SQL clients of the session then always read the latest published version by name.
+    """
+    def refresh(version: Version) -> None:
+        register_views(dataset_of(wh, version))
+
+    refresh(wh.version())
+    wh.after_commit.append(refresh)
+
+
 def dataset_of(wh: Warehouse, version: Version | None = None) -> Dataset:
     """The retail tables of a published version."""
     version = version or wh.version()

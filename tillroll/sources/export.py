@@ -1,14 +1,13 @@
 """Delivering report rows as delimited text with a header line.
 
-Every export goes to a new, time-ordered subfolder of the target folder, and
-readers take the newest complete one: a new export replaces the earlier one
-for every reader without deleting anything, and a reader never sees a half
-written export (Spark writes _SUCCESS last).
+The target folder holds the files of the latest export, so that any reader of the
+folder gets exactly that. A new export is first written completely to a hidden
+folder beside them; then its files take the place of the earlier ones, which move
+to a hidden folder. Nothing is deleted.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,41 +22,36 @@ def _as_text(df: DataFrame) -> DataFrame:
 
 
 def export_report(df: DataFrame, path: str, fmt: str = "csv", delimiter: str = ",") -> str:
-    """Writes the rows under `path` and returns the folder written."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    target = f"{path.rstrip('/')}/export-{stamp}-{uuid.uuid4().hex[:8]}"
+    """Writes the rows to the folder `path`, in place of an earlier export, and returns it."""
+    path = path.rstrip("/")
+    name = uuid.uuid4().hex
+    new, replaced = f"{path}/_new-{name}", f"{path}/_replaced-{name}"
     writer = _as_text(df).write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS).option("sep", delimiter)
-    writer.save(target)
-    return target
-
-
-def latest_export(spark: SparkSession, path: str) -> str | None:
-    """The newest complete export folder under `path`."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    names = sorted(
-        s.getPath().getName()
-        for s in fs.listStatus(root)
-        if s.isDirectory() and s.getPath().getName().startswith("export-")
-    )
-    for name in reversed(names):
-        folder = f"{path.rstrip('/')}/{name}"
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
-            return folder
-    return None
+    writer.save(new)
+
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def move(source: str, target: str) -> None:
+        found = fs.globStatus(hadoop.Path(f"{source}/part-*"))
+        if found:
+            fs.mkdirs(hadoop.Path(target))
+        for file in found:
+            at = hadoop.Path(target, file.getPath().getName())
+            if not fs.rename(file.getPath(), at):
+                raise OSError(f"cannot write {at}")
+
+    move(path, replaced)
+    move(new, path)
+    return path
 
 
 def read_export(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
     """The latest export read back as text columns named by its header."""
-    folder = latest_export(spark, path)
-    if folder is None:
-        raise FileNotFoundError(f"no complete export under {path}")
-    return spark.read.options(**CSV_OPTIONS).option("sep", delimiter).csv(folder)
+    return spark.read.options(**CSV_OPTIONS).option("sep", delimiter).csv(path)
 
 
 # Reference SQL for the monthly revenue export, every value as text.

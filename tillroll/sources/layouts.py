@@ -1,7 +1,8 @@
 """Physical layouts that save work for later readers.
 
-* Orders partitioned by order month and, within it, by order date: a filter
-  on either column reads only the folders it needs (partition pruning).
+* Orders partitioned by order month and sorted by order date: a filter on the
+  month reads only its folder, and one on the date skips the other months by the
+  date ranges that Parquet files record.
 * Order lines bucketed and sorted by order_id: joins and groupings on
   order_id reuse the bucket layout instead of shuffling the line table.
 """
@@ -30,16 +31,16 @@ ORDERS_BY_MONTH_SCHEMA = T.StructType(
 def write_orders_by_month(orders: DataFrame, path: str, max_records_per_file: int = 5_000_000):
     """Writes orders under one folder per order month (NULL dates under a NULL month).
 
-    A month's folder holds one folder per day, so that plain filters on
-    order_date prune too. Rows are range-partitioned on (date, order_id) first:
-    a busy day is spread over several tasks and every task writes few files.
+    Rows are range-partitioned on (date, order_id) first: a busy month is spread over
+    several tasks, every task writes few files, and a file covers few days.
     """
     with_month = orders.withColumn(ORDER_MONTH, month_label("order_date"))
     (
         with_month.repartitionByRange("order_date", "order_id")
+        .sortWithinPartitions(ORDER_MONTH, "order_date")
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(ORDER_MONTH, "order_date")
+        .partitionBy(ORDER_MONTH)
         .parquet(path)
     )
 
@@ -50,12 +51,15 @@ def read_orders_by_month(
     start: dt.date | None = None,
     end: dt.date | None = None,
 ) -> DataFrame:
-    """Reads month-partitioned orders, optionally from `start` to `end` inclusive."""
+    """Reads month-partitioned orders, optionally from `start` to `end` inclusive.
+
+    The dates become a filter on the month too, so other months' folders are not listed.
+    """
     df = spark.read.schema(ORDERS_BY_MONTH_SCHEMA).parquet(path)
     if start is not None:
-        df = df.where(F.col("order_date") >= start)
+        df = df.where((F.col("order_date") >= start) & (F.col(ORDER_MONTH) >= start.strftime("%Y-%m")))
     if end is not None:
-        df = df.where(F.col("order_date") <= end)
+        df = df.where((F.col("order_date") <= end) & (F.col(ORDER_MONTH) <= end.strftime("%Y-%m")))
     return df.select(*ORDERS_BY_MONTH_SCHEMA.fieldNames())
 
 

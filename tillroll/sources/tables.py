@@ -8,6 +8,7 @@ types or fill missing columns with NULL without a word.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import schema as S
 
 
+FILES_AT_ONCE = 32
+
+
 class SchemaMismatch(ValueError):
     """A stored table whose columns or types differ from its declaration."""
 
@@ -45,19 +49,21 @@ def scan_table(
 ) -> DataFrame:
     """Reads a stored table with its declared columns, order and types.
 
-    With `every_file`, the footers of all files are merged (a distributed job)
-    so that a single odd file is caught; otherwise one footer is compared.
+    One file's columns are compared with the declaration; with `every_file` those of
+    each file, so that none of them can hide a missing column or a narrower type.
     """
     path = path or table_path(root, table)
-    reader = spark.read.option("mergeSchema", "true") if every_file else spark.read
-    try:
-        found = reader.parquet(path).schema
-    except Exception as exc:  # conflicting types between files surface here
-        if "merge" in str(exc).lower() or "incompatible" in str(exc).lower():
-            raise SchemaMismatch(f"{table}: files disagree on a column type: {exc}") from exc
-        raise
-    check_schema(table, found)
-    return spark.read.schema(S.SCHEMAS[table]).parquet(path)
+    rows = spark.read.schema(S.SCHEMAS[table]).parquet(path)
+    files = rows.inputFiles() if every_file else []
+    if len(files) <= 1:
+        check_schema(table, spark.read.parquet(path).schema)
+        return rows
+    # Merging the files' schemas would lose the differences, so each is read by itself: one
+    # short task a file, many at a time.
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        for found in pool.map(lambda file: spark.read.parquet(file).schema, files):
+            check_schema(table, found)
+    return rows
 
 
 @dataclass(frozen=True)
