@@ -77,8 +77,11 @@ def test_passages_of_more_than_fifty_words(documents):
 
 
 def test_passages_of_odd_documents(odd_documents):
+    # The library's own column names may be taken.
+    odd_documents = odd_documents.selectExpr("*", "1 _row", "2 _spans", "3 doc", "4 likely", "5 _key")
     cut = passages.drop_repeats(odd_documents, 400)
     assert cut.columns == odd_documents.columns
+    assert {tuple(r)[5:] for r in cut.collect()} == {(1, 2, 3, 4, 5)}
     texts = {r.doc_id: r.text for r in cut.collect()}
     assert texts[1] is None and texts[5] == "Same words here again today" and len(texts[7]) < 420
     assert passages.without_repeats(odd_documents.limit(0)).count() == 0

@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.filters import with_chance
 from tillroll.llm.suffixes import Suffixes, covered
 from tillroll.llm.texts import stored, text_slices, utf8_texts
 
@@ -228,7 +229,9 @@ def _repeated(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
             .where("copies > 1").select("gram", "mixed")
         )
         # Stored first, so that the join below can split a gram that much of the corpus has.
-        shared = stored(anchors.join(stored(shared, "grams"), "gram"), "shared")
+        shared = stored(shared, "grams")
+        likely = with_chance(anchors, F.col("gram"), shared.select("gram"), "likely").where("likely").drop("likely")
+        shared = stored(likely.join(shared, "gram"), "shared")
         windows = stored(
             shared.groupBy("gram", "window")
             .agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.max("mixed").alias("mixed")),
@@ -257,13 +260,11 @@ def _repeated(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     )
 
 
-def _by_row(places: DataFrame, *columns: str) -> DataFrame:
-    return places.groupBy("row").agg(F.collect_list(F.struct(*columns)).alias("places"))
-
-
-def _with_places(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The texts that have places to look at."""
-    return docs.join(places, "row")
+def _with_places(docs: DataFrame, windows: DataFrame, *columns: str) -> DataFrame:
+    """The texts of the windows, each with `places`: these columns of its windows."""
+    places = windows.groupBy("row").agg(F.collect_list(F.struct(*columns)).alias("places"))
+    likely = with_chance(docs, F.col("row"), windows.select("row"), "likely").where("likely").drop("likely")
+    return likely.join(places, "row")
 
 
 def _with_bytes(docs: DataFrame, windows: DataFrame) -> DataFrame:
@@ -284,7 +285,7 @@ def _with_bytes(docs: DataFrame, windows: DataFrame) -> DataFrame:
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = _with_places(docs, _by_row(windows, "gram", "start", "stop"))
+    texts = _with_places(docs, windows, "gram", "start", "stop")
     return texts.mapInArrow(cut, f"gram long, doc_id {kind}, row long, start long, body binary")
 
 
@@ -297,7 +298,7 @@ def _finer_table(docs: DataFrame, windows: DataFrame, core: int, finer: int, len
                 grams.append(_longer_grams(text, pos, gram, core, finer, length))
             yield from _anchor_rows(part, grams)
 
-    return _with_places(docs, _by_row(windows, "pos", "gram")).mapInArrow(pick, _anchor_schema(docs))
+    return _with_places(docs, windows, "pos", "gram").mapInArrow(pick, _anchor_schema(docs))
 
 
 def _compared(windows: DataFrame, length: int, keep_first: bool) -> DataFrame:
@@ -381,9 +382,9 @@ def without_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True)
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(map(_unfolded, batches)):
             out = []
-            for text, spans in zip(utf8_texts(part), part.column("_spans").to_pylist(), strict=True):
+            for text, spans in zip(utf8_texts(part), part.column(-1).to_pylist(), strict=True):
                 kept, runs = _cut(text, spans)
                 out.append((len(text), len(text) - len(kept), runs, kept))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
@@ -403,7 +404,8 @@ def drop_repeats(docs: DataFrame, length: int = 400, unit: str = "bytes") -> Dat
 
     Passages count from `length` bytes or, with unit="words", words on. A character
     that a cut would split goes as a whole. Texts without repeats, null ones
-    included, stay as they are.
+    included, stay as they are, and an empty table stays empty. Rows that repeat both
+    doc_id and text count as one document.
     """
     if unit not in ("bytes", "words"):
         raise ValueError(f"unit is bytes or words, not {unit!r}")
@@ -411,16 +413,16 @@ def drop_repeats(docs: DataFrame, length: int = 400, unit: str = "bytes") -> Dat
     spans = repeated_word_spans(docs, length) if in_words else repeated_spans(docs, length)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            kept = []
-            for text, found in zip(part.column("text").to_pylist(), part.column("_spans").to_pylist(), strict=True):
+        for part in text_slices(map(_unfolded, batches)):
+            kept, spans = [], part.column(-1).to_pylist()
+            part = pa.RecordBatch.from_arrays(part.columns[:-1], schema=pa.schema(list(part.schema)[:-1]))
+            for text, found in zip(part.column("text").to_pylist(), spans, strict=True):
                 if found:
                     body = text.encode()
                     text = _cut(body, _byte_spans(body, found) if in_words else found)[0].decode(errors="ignore")
                 kept.append(text)
             place = part.schema.get_field_index("text")
-            part = part.set_column(place, part.schema.field("text"), pa.array(kept, part.schema.field("text").type))
-            yield part.drop_columns(["_spans"])
+            yield part.set_column(place, part.schema.field("text"), pa.array(kept, part.schema.field("text").type))
 
     return _with_spans(docs, spans).mapInArrow(cut, docs.schema)
 
@@ -432,5 +434,15 @@ def _byte_spans(text: bytes, spans: list[dict]) -> list[dict]:
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    spans = spans.select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
-    return docs.withColumn("_row", _row_key()).join(spans, "_row", "left").drop("_row")
+    """All rows as (doc, spans), with the columns of `docs` in a struct so that no name clashes."""
+    rows = docs.select(F.struct("*").alias("doc"), _row_key().alias("row"))
+    marked = with_chance(rows, F.col("row"), spans.select("row"), "likely")
+    found = marked.where("likely").join(spans, "row", "left").select("doc", "spans")
+    none = F.lit(None).cast(spans.schema["spans"].dataType)
+    return found.unionByName(marked.where("not likely").select("doc", none.alias("spans")))
+
+
+def _unfolded(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The columns of the struct `doc`, and the spans last."""
+    doc = pa.RecordBatch.from_struct_array(batch.column("doc"))
+    return pa.RecordBatch.from_arrays([*doc.columns, batch.column("spans")], [*doc.schema.names, ""])

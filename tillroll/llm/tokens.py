@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words that an encoder remembers; it starts afresh beyond that.
-REMEMBERED = 500_000
+# New words after which an encoder forgets those that have not come up since the last time.
+REMEMBERED = 200_000
 _SPACE_RUN = re.compile(r"\s\s")
 
 
@@ -31,8 +32,12 @@ class WordEncoder:
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self.sizes[number] = len(token)  # one sign of a token stands for one byte
-        self.marks = dict(zip(".,", self._whole([".", ","]), strict=True))
+        # Signs that may be split off the end of a word: none that a special token ends with.
+        special = {str(t.content)[-1:] for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.signs = "".join(set(string.punctuation) - special)
+        self.marks: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -40,9 +45,16 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Adds the ids of words; one that starts with a line end has no space before it."""
-        # A mark after a letter is a piece of its own, so the word before it is enough.
-        marked = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()]
-        plain = list(words.difference(marked).union(w[:-1] for w in marked).difference(self.known))
+        known, older = self.known, self.older
+        known.update((word, older[word]) for word in words.intersection(older))
+        words = words.difference(older)
+        # Marks after a letter are a piece of their own, so the word before them is enough.
+        marked = {w: w.rstrip(self.signs) for w in words if not w[-1:].isalpha()}
+        marked = {w: bare for w, bare in marked.items() if bare[-1:].isalpha()}
+        plain = list(words.difference(marked).union(marked.values()).difference(known))
+        marks = {w: w[len(bare) :] for w, bare in marked.items()}
+        new_marks = list(set(marks.values()).difference(self.marks))
+        self.marks.update(zip(new_marks, self._whole(new_marks), strict=True))
         for at in range(0, len(plain), 2000):
             spaced = [w if w[:1] == "\n" else " " + w for w in plain[at : at + 2000]]
             data = self._whole(["".join(spaced)])[0]
@@ -50,10 +62,11 @@ class WordEncoder:
             cuts = np.searchsorted(np.cumsum(self.sizes[np.frombuffer(data, "<u4")]), ends) + 1
             start = 0
             for word, stop in zip(plain[at:], (4 * cuts).tolist(), strict=False):
-                self.known[word] = data[start:stop]
+                known[word] = data[start:stop]
                 start = stop
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.marks[word[-1]]
+        known.update((w, known[bare] + self.marks[marks[w]]) for w, bare in marked.items())
+        if len(self.marks) > REMEMBERED:
+            self.marks = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -62,17 +75,13 @@ class WordEncoder:
         split = {i: t.replace("\n", " \n").split(" ") for i, t in enumerate(texts) if i not in out}
         firsts = self._whole([words.pop(0) for words in split.values()])
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        ids = {i: list(map(self.known.get, words)) for i, words in split.items()}
-        holes = {i: [at for at, found in enumerate(some) if found is None] for i, some in ids.items()}
-        new = {split[i][at] for i, some in holes.items() for at in some}
+            self.known, self.older = {}, self.known
+        new = set().union(*split.values()).difference(self.known)
         for end in new.intersection(("", "\n")):  # white space at the end of a text
             self.known[end] = self._whole([end or " "])[0]
         self._learn(new.difference(("", "\n")))
         for (i, words), first in zip(split.items(), firsts, strict=True):
-            for at in holes[i]:
-                ids[i][at] = self.known[words[at]]
-            out[i] = first + b"".join(ids[i])
+            out[i] = first + b"".join(map(self.known.__getitem__, words))
         return [out[i] for i in range(len(texts))]
 
 
