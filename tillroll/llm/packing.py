@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import stored, string_texts, text_slices
+from tillroll.llm.texts import stored, text_slices
 from tillroll.llm.tokens import word_encoder
 
 # Pieces of one length are numbered in slots of about this many.
@@ -121,7 +121,7 @@ def tokenized_pieces(
         encoder = word_encoder(tokenizer)
         for part in text_slices(batches):
             rows = []
-            for i, ids in enumerate(encoder.encode(string_texts(part))):
+            for i, ids in enumerate(encoder.encode(part.column("text"))):
                 ids += end
                 for piece, (start, length) in enumerate(cut_ids(ids, capacity)):
                     body = ids[4 * start : 4 * (start + length)]

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import string_texts, text_slices
+from tillroll.llm.texts import text_slices
 from tillroll.llm.tokens import word_encoder
 
 BLOCK_IDS = 1 << 16
@@ -78,7 +78,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
                 ("part", pa.int32()), ("chunk", pa.int32()), ("doc_ids", pa.list_(rows.schema.field("doc_id").type)),
                 ("sizes", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("planes", pa.list_(pa.binary())),
             ])
-            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoder.encode(string_texts(rows)), strict=True):
+            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoder.encode(rows.column("text")), strict=True):
                 doc_ids.append(doc_id)
                 held.append(ids + end)
                 size += len(ids) + 4

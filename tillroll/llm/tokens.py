@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
-import re
 import string
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # New words after which an encoder forgets those that have not come up since the last time.
 REMEMBERED = 200_000
-_SPACE_RUN = re.compile(r"\s\s")
+# Two white-space characters in a row, those of Unicode included.
+_SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]{2}"
 
 
 class WordEncoder:
@@ -68,21 +71,35 @@ class WordEncoder:
         if len(self.marks) > REMEMBERED:
             self.marks = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        whole = [i for i, t in enumerate(texts) if _SPACE_RUN.search(t)]
-        out = dict(zip(whole, self._whole([texts[i] for i in whole]), strict=True))
-        split = {i: t.replace("\n", " \n").split(" ") for i, t in enumerate(texts) if i not in out}
-        firsts = self._whole([words.pop(0) for words in split.values()])
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; a null text is empty."""
+        texts = pc.fill_null(pa.array(texts, pa.string()) if isinstance(texts, list) else texts, "")
+        if not len(texts):
+            return []
+        runs = pc.match_substring_regex(texts, _SPACE_RUN)
+        split = pc.split_pattern(pc.replace_substring(pc.if_else(runs, "", texts), "\n", " \n"), " ")
+        # Python only sees the distinct words; Arrow puts their ids in the places of the words.
+        words, ends = split.flatten(), np.cumsum(pc.list_value_length(split).to_numpy())
+        first = np.r_[0, ends[:-1]]
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        new = set().union(*split.values()).difference(self.known)
+        new = set(distinct).difference(self.known)
         for end in new.intersection(("", "\n")):  # white space at the end of a text
             self.known[end] = self._whole([end or " "])[0]
         self._learn(new.difference(("", "\n")))
-        for (i, words), first in zip(split.items(), firsts, strict=True):
-            out[i] = first + b"".join(map(self.known.__getitem__, words))
-        return [out[i] for i in range(len(texts))]
+
+        # No space precedes a text's first word, so it is encoded by itself, as are texts with runs.
+        whole = pc.if_else(runs, texts, words.take(pa.array(first))).to_pylist()
+        ids = pa.array([*map(self.known.__getitem__, distinct), *self._whole(whole)], pa.binary())
+        place = coded.indices.to_numpy().copy()
+        place[first] = len(distinct) + np.arange(len(texts))
+        found = ids.take(pa.array(place))
+        _, offsets, data = found.buffers()
+        cuts = np.frombuffer(offsets, np.int32)[np.r_[0, ends]].tolist()
+        data = memoryview(data) if data else b""
+        return [bytes(data[a:b]) for a, b in pairwise(cuts)]
 
 
 @lru_cache(maxsize=2)
