@@ -47,6 +47,7 @@ def _brute(texts, length, keep_first):
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_passages_match_brute_force(documents, monkeypatch, crowded, keep_first):
     monkeypatch.setattr(passages, "ANCHOR_WINDOWS", crowded)
+    monkeypatch.setattr(passages, "HAND_ROWS", crowded)
     rng = random.Random(5)
 
     def make(n):

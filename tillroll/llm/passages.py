@@ -41,6 +41,8 @@ ANCHOR_WINDOWS = 256
 ANCHOR_BYTES = 1 << 18
 # Window bytes that one suffix array holds, about.
 ARRAY_BYTES = 1 << 19
+# Copies of a passage that one task looks up, about.
+HAND_ROWS = 5_000
 # Texts are hashed in stretches of this many bytes.
 STRETCH = 1 << 20
 # Bytes that stand for a word.
@@ -225,8 +227,8 @@ def _repeated(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
         anchors = stored(anchors, "anchors")
         shared = (
             anchors.groupBy("gram")
-            .agg(F.count("*").alias("copies"), (F.min("window") != F.max("window")).alias("mixed"))
-            .where("copies > 1").select("gram", "mixed")
+            .agg(F.count("*").alias("crowd"), (F.min("window") != F.max("window")).alias("mixed"))
+            .where("crowd > 1")
         )
         # Stored first, so that the join below can split a gram that much of the corpus has.
         shared = stored(shared, "grams")
@@ -234,10 +236,14 @@ def _repeated(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
         shared = stored(likely.join(shared, "gram"), "shared")
         windows = stored(
             shared.groupBy("gram", "window")
-            .agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.max("mixed").alias("mixed")),
+            .agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.max("mixed").alias("mixed"), F.max("crowd").alias("crowd")),
             "windows",
         )
-        repeats = shared.join(windows.where("copies > 1").select("gram", "window", "first"), ["gram", "window"])
+        # The copies of a passage that much of the corpus has are dealt over several tasks.
+        hands = F.ceil(F.col("crowd") / HAND_ROWS)
+        dealt = shared.withColumn("hand", F.pmod(F.xxhash64("row", "pos"), hands))
+        twice = windows.where("copies > 1").select("gram", "window", "first", F.explode(F.sequence(F.lit(0), hands - 1)).alias("hand"))
+        repeats = dealt.join(twice, ["gram", "window", "hand"])
         if keep_first:
             repeats = repeats.where(~place.eqNullSafe(F.col("first")))
         found.append(repeats.select("row", "start", "stop"))
