@@ -22,7 +22,7 @@ are replaced by hashes of equal width.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import isqrt
 
 import numpy as np
@@ -48,6 +48,8 @@ STRETCH = 1 << 20
 # Bytes that stand for a word.
 WORD_BYTES = 4
 
+Reader = Callable[[pa.RecordBatch], list[bytes]]
+
 _RANDOM = np.random.default_rng(61)
 _BYTE_VALUES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -152,12 +154,12 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
+def _anchor_table(docs: DataFrame, length: int, read: Reader) -> DataFrame:
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            yield from _anchor_rows(part, (_anchors(t, length) if len(t) >= length else [] for t in utf8_texts(part)))
+            yield from _anchor_rows(part, (_anchors(t, length) if len(t) >= length else [] for t in read(part)))
 
-    return docs.where(F.octet_length("text") >= length).mapInArrow(pick, _anchor_schema(docs))
+    return docs.mapInArrow(pick, _anchor_schema(docs))
 
 
 def _anchor_schema(docs: DataFrame) -> str:
@@ -186,7 +188,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
     wherever an earlier copy exists (by doc_id, then place), so one copy stays;
     without it every copy goes.
     """
-    return _repeated(_keyed(docs), length, keep_first)
+    return _repeated(_keyed(docs).where(F.octet_length("text") >= length), length, keep_first, utf8_texts)
 
 
 def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
@@ -194,18 +196,17 @@ def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
 
     Spans count words, and words are what ASCII white space separates.
     """
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            hashes = _WordHashes()
-            texts = [np.fromiter(map(hashes.__getitem__, t.split()), np.uint32).tobytes() for t in utf8_texts(part)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row"), pa.array(texts, pa.binary())], ["doc_id", "row", "text"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    encoded = _keyed(docs).mapInArrow(encode, f"doc_id {kind}, row long, text binary")
     # Bytes of a hash that a span holds only in part belong to no repeated word.
     span = F.expr(f"transform(spans, s -> struct((s.start + {WORD_BYTES - 1}) div {WORD_BYTES} as start, s.stop div {WORD_BYTES} as stop))")
-    return _repeated(encoded, words * WORD_BYTES, keep_first=True).select("row", span.alias("spans"))
+    # Each word has a byte and, but for the last, one that ends it.
+    some = _keyed(docs).where(F.octet_length("text") >= 2 * words - 1)
+    return _repeated(some, words * WORD_BYTES, True, _word_bytes).select("row", span.alias("spans"))
+
+
+def _word_bytes(part: pa.RecordBatch) -> list[bytes]:
+    """The texts with each word as a hash of WORD_BYTES bytes."""
+    hashes = _WordHashes()
+    return [np.fromiter(map(hashes.__getitem__, t.split()), np.uint32).tobytes() for t in utf8_texts(part)]
 
 
 class _WordHashes(dict):
@@ -218,9 +219,13 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", _row_key().alias("row"), "text")
 
 
-def _repeated(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """repeated_spans of texts (doc_id, row, text) that have their row keys."""
-    anchors, core, found = _anchor_table(docs, length), GRAM_BYTES, []
+def _repeated(docs: DataFrame, length: int, keep_first: bool, read: Reader) -> DataFrame:
+    """repeated_spans of texts (doc_id, row, text) that have their row keys.
+
+    `read` gives the byte strings to compare; tasks call it wherever they need them, so
+    that no second Python worker has to hold them.
+    """
+    anchors, core, found = _anchor_table(docs, length, read), GRAM_BYTES, []
     most = min(ANCHOR_WINDOWS, max(ANCHOR_BYTES // (2 * length), 2))
     place = F.struct("doc_id", "row", "pos", "start", "stop")
     while True:
@@ -251,12 +256,12 @@ def _repeated(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
         crowded = differing.groupBy("gram").count().where(F.col("count") > most).select("gram")
         crowded = stored(crowded, "crowded")
         few = differing.join(crowded, "gram", "left_anti")
-        found.append(_compared(_with_bytes(docs, few), length, keep_first))
+        found.append(_compared(_with_bytes(docs, few, read), length, keep_first))
         if core == length or crowded.isEmpty():
             break
         slack = length - core
         finer = length - (isqrt(slack) if slack > 32 else 0)
-        anchors = _finer_table(docs, differing.join(crowded, "gram", "left_semi"), core, finer, length)
+        anchors = _finer_table(docs, differing.join(crowded, "gram", "left_semi"), core, finer, length, read)
         core = finer
     spans = found[0]
     for more in found[1:]:
@@ -273,14 +278,14 @@ def _with_places(docs: DataFrame, windows: DataFrame, *columns: str) -> DataFram
     return likely.join(places, "row")
 
 
-def _with_bytes(docs: DataFrame, windows: DataFrame) -> DataFrame:
+def _with_bytes(docs: DataFrame, windows: DataFrame, read: Reader) -> DataFrame:
     """Windows (gram, doc_id, row, start) with their bytes."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=1 << 18):
             out = [
                 (p["gram"], i, p["start"], text[p["start"] : p["stop"]])
-                for i, (text, places) in enumerate(zip(utf8_texts(part), part.column("places").to_pylist(), strict=True))
+                for i, (text, places) in enumerate(zip(read(part), part.column("places").to_pylist(), strict=True))
                 for p in places
             ]
             gram, at, start, body = zip(*out, strict=True)
@@ -295,11 +300,13 @@ def _with_bytes(docs: DataFrame, windows: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, f"gram long, doc_id {kind}, row long, start long, body binary")
 
 
-def _finer_table(docs: DataFrame, windows: DataFrame, core: int, finer: int, length: int) -> DataFrame:
+def _finer_table(
+    docs: DataFrame, windows: DataFrame, core: int, finer: int, length: int, read: Reader
+) -> DataFrame:
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             grams = []
-            for text, places in zip(utf8_texts(part), part.column("places").to_pylist(), strict=True):
+            for text, places in zip(read(part), part.column("places").to_pylist(), strict=True):
                 pos, gram = (np.array([p[k] for p in places], np.int64) for k in ("pos", "gram"))
                 grams.append(_longer_grams(text, pos, gram, core, finer, length))
             yield from _anchor_rows(part, grams)
