@@ -157,9 +157,10 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         slotted.withColumn("_row", F.row_number().over(within) - 1).join(sizes, ["length", "_slot"])
         .withColumn("_number", F.col("_before") + F.col("_row"))
     )
-    schema = "length long, _first long, _last long, _sequence long, _each long, _offset long"
+    names = ["length", "_first", "_last", "_sequence", "_each", "_offset"]
     # One row for each run: bounded by the number of lengths, not by the corpus.
-    table = F.broadcast(pieces.sparkSession.createDataFrame(runs, schema))
+    held = pa.table([pa.array([run[i] for run in runs], pa.int64()) for i in range(len(names))], names)
+    table = F.broadcast(pieces.sparkSession.createDataFrame(held))
     rank = F.col("_number") - F.col("_first")
     return (
         numbered.join(table, "length").where("_number >= _first and _number < _last")

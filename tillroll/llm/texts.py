@@ -28,6 +28,7 @@ def text_slices(
             held += size
         if first < batch.num_rows:
             yield batch.slice(first)
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
 
 def utf8_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
