@@ -111,7 +111,7 @@ def tokenized_pieces(
     """(doc_id, piece, start, length, ids_crc32[, ids]) of every document's pieces.
 
     A null text is empty and has the end id only. `ids` are little-endian
-    unsigned 32-bit integers.
+    unsigned 32-bit integers. Other columns are ignored.
     """
     end = end_id.to_bytes(4, "little")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -141,7 +141,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """`pieces` with sequence_id and offset: their places in as few sequences as best fit needs.
 
     `pieces` has doc_id, piece, start, ids_crc32 and length, which is 1 to
-    `capacity`. Offsets leave no gap from 0. An empty table gives no rows.
+    `capacity`. Offsets leave no gap from 0. Repeated pieces each get a place. An empty
+    table gives no rows.
     """
     pieces = stored(pieces, "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}

@@ -215,7 +215,8 @@ def with_spans(docs: DataFrame, model: dict[str, tuple[float, float]]) -> DataFr
 
     kind is an index of KINDS; places count characters from 0, stop excluded.
     `spans` holds all base spans and the candidates that the model accepts and no
-    base span touches. Null and empty texts have none.
+    base span touches. Null and empty texts have none. Repeated rows are treated alike,
+    an empty table stays empty, and columns named base or spans are replaced.
     """
 
     def accepted(c: Column) -> Column:

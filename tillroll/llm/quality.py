@@ -70,7 +70,8 @@ def with_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFram
 
     Words are runs of anything but ASCII white space. Null, empty and blank
     texts have no words and fail. An empty table gives no rows; columns other than
-    doc_id and text are ignored, and repeated rows are judged alike.
+    doc_id and text are ignored, and repeated rows are judged alike. Texts of any
+    length are judged whole.
     """
     rules = rules or QualityRules()
 

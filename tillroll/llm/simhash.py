@@ -156,7 +156,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     or blank text) share fingerprint zero and are linked like any other. An
     empty table gives no rows; columns other than doc_id and text are ignored.
     Each row of a repeated doc_id gets its own result row; null doc_ids stay
-    null and never name a component that has another id.
+    null and never name a component that has another id. Texts of any length are
+    read whole, a few at a time.
     """
     prints = stored(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
     rooted = _rooted(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), max_bits)

@@ -55,7 +55,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
     """Encodes every text, closes it with `end_id` and stores the ids under `path`.
 
     Documents are stored in ascending doc_id, null ids first; a null text is
-    empty. `path` must be a new folder.
+    empty. Rows that share a doc_id follow each other in any order, and each is stored.
+    An empty table stores nothing; other columns are ignored. `path` must be a new folder.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     end = end_id.to_bytes(4, "little")

@@ -166,7 +166,8 @@ def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score) for every document: the chance, 0 to 1, that the text is toxic.
 
     Null, empty and unknown texts get the score of a text without any of the
-    model's features. Columns other than doc_id and text are ignored.
+    model's features. Texts of any length are read whole and repeated rows score alike.
+    An empty table gives no rows; columns other than doc_id and text are ignored.
     """
     weights, bias = np.array(list(model.weights.values())), model.bias
     names = list(model.weights)
@@ -182,7 +183,10 @@ def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of `docs`, all columns, whose text scores below `threshold`."""
+    """The rows of `docs`, all columns, whose text scores below `threshold`.
+
+    Repeated rows stay or go together, and an empty table stays empty.
+    """
     weights, names, bias = np.array(list(model.weights.values())), list(model.weights), model.bias
     most = np.log(threshold / (1 - threshold))
 

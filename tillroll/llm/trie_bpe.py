@@ -190,7 +190,8 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids, decoded): ids as decimal text joined by spaces, and the text they decode to.
 
     Null, empty and blank texts have no ids. An empty table gives no rows; columns
-    other than doc_id and text are ignored.
+    other than doc_id and text are ignored. Repeated rows each give a row, and texts
+    of any length are encoded whole.
     """
 
     return _mapped(docs, tokenizer, "ids string, decoded string", lambda ids, text: (ids, text))
