@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll import schema as S
 from tillroll.operators import joins, maintenance
@@ -45,3 +46,10 @@ def test_feed_is_judged_without_sorted_joins(tables, no_broadcasts, monkeypatch)
     small = maintenance.classify_feed(*tables)
     assert judged.where("accepted").count() > 5
     assert sorted(map(str, judged.collect())) == sorted(map(str, small.collect()))
+
+
+def test_landed_rows_are_judged_without_sorted_joins(tables, no_broadcasts):
+    feed = tables[0].withColumn("fault", F.lit(None).cast("string")).withColumn("landing", F.lit(""))
+    judged = maintenance.judge_landed(feed)
+    assert "ShuffledHashJoin" in _plan(judged) and "SortMergeJoin" not in _plan(judged)
+    assert judged.where("accepted").count() == feed.select("order_item_id").distinct().count()
