@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schema as S
 from tillroll.operators import joins, maintenance
+from tillroll.plans import demand
 
 
 @pytest.fixture()
@@ -53,3 +54,11 @@ def test_landed_rows_are_judged_without_sorted_joins(tables, no_broadcasts):
     judged = maintenance.judge_landed(feed)
     assert "ShuffledHashJoin" in _plan(judged) and "SortMergeJoin" not in _plan(judged)
     assert judged.where("accepted").count() == feed.select("order_item_id").distinct().count()
+
+
+def test_more_orders_are_dealt_over_more_tasks(tables, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(demand, "TASK_ORDERS", 2)
+    _, lines, orders, products = tables
+    sold = demand.period_units(products, lines, orders, demand.START, 1, 1)
+    assert "hashpartitioning(order_id" in _plan(sold) and ", 25), REPARTITION_BY_NUM" in _plan(sold)
+    assert {r.product_id: r.u1 for r in sold.collect()} == {p: len(range(p, 200, 7)) for p in range(7)}

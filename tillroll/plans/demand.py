@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import is_completed
+from tillroll.operators.joins import hashed
 
 START = dt.date(2026, 7, 5)
 DAYS = 28
@@ -24,6 +25,8 @@ HISTORY = 13
 GROWTH_PERIODS = 6
 # Periods after which a sale counts half as much.
 HALF_LIVES = (2, 4, 8, 100)
+# Orders whose lines one task brings together.
+TASK_ORDERS = 250_000
 
 
 def period_units(
@@ -36,14 +39,17 @@ def period_units(
     """
     begin = start - dt.timedelta(DAYS * last)
     end = start + dt.timedelta(DAYS * (1 - first))
+    # Lines pack tightly when shuffled, so tasks are sized by orders instead of bytes.
+    tasks = max(orders.sparkSession.sparkContext.defaultParallelism, orders.count() // TASK_ORDERS)
     dated = (
         orders.where(is_completed() & (F.col("order_date") >= begin) & (F.col("order_date") < end))
+        .select("order_id", "order_date").repartition(tasks, "order_id")
         .groupBy("order_id").agg(F.min("order_date").alias("order_date"))
     )
     # Copies of a line share its order, so dropping them reuses the join's partitioning.
     lines = (
         order_items.where("quantity > 0").select("order_id", "order_item_id", "product_id", "quantity")
-        .join(dated, "order_id").dropDuplicates(["order_id", "order_item_id"])
+        .repartition(tasks, "order_id").join(hashed(dated), "order_id").dropDuplicates(["order_id", "order_item_id"])
     )
     period = F.ceil(F.datediff(F.lit(start), "order_date") / DAYS)
     sums = [F.sum(F.when(period == k, F.col("quantity"))).alias(f"u{k}") for k in range(first, last + 1)]
