@@ -49,6 +49,15 @@ def test_feed_is_judged_without_sorted_joins(tables, no_broadcasts, monkeypatch)
     assert sorted(map(str, judged.collect())) == sorted(map(str, small.collect()))
 
 
+def test_order_totals_are_replaced_without_sorted_joins(tables, no_broadcasts):
+    feed, lines, orders, _ = tables
+    totals = maintenance.recalc_order_totals(orders, lines, feed.where("order_id = 3").select(*S.LINE_COLUMNS))
+    assert "ShuffledHashJoin" in _plan(totals) and "SortMergeJoin" not in _plan(totals)
+    found = {r.order_id: r.total_amount for r in totals.collect()}
+    units = sum(r.quantity for r in feed.where("order_id = 3").collect())
+    assert len(found) == 50 and found[3] == Decimal("2.50") * (4 + units) and found[4] == Decimal("2.50")
+
+
 def test_landed_rows_are_judged_without_sorted_joins(tables, no_broadcasts):
     feed = tables[0].withColumn("fault", F.lit(None).cast("string")).withColumn("landing", F.lit(""))
     judged = maintenance.judge_landed(feed)
