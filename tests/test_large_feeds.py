@@ -71,3 +71,12 @@ def test_more_orders_are_dealt_over_more_tasks(tables, no_broadcasts, monkeypatc
     sold = demand.period_units(products, lines, orders, demand.START, 1, 1)
     assert "hashpartitioning(order_id" in _plan(sold) and ", 25), REPARTITION_BY_NUM" in _plan(sold)
     assert {r.product_id: r.u1 for r in sold.collect()} == {p: len(range(p, 200, 7)) for p in range(7)}
+
+
+def test_larger_feeds_are_judged_by_more_tasks(tables, no_broadcasts, monkeypatch):
+    few = maintenance.quarantine_summary(maintenance.classify_feed(*tables)).collect()
+    monkeypatch.setattr(joins, "TASK_KEY_BYTES", 100)
+    judged = maintenance.classify_feed(*tables)
+    # 90 line ids of two or three digits and their overhead make 2,420 bytes.
+    assert "hashpartitioning(order_item_id" in _plan(judged) and ", 25), REPARTITION_BY_NUM" in _plan(judged)
+    assert maintenance.quarantine_summary(judged).collect() == few
