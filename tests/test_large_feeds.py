@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schema as S
 from tillroll.operators import joins, maintenance
-from tillroll.plans import demand
+from tillroll.plans import demand, ingest
 
 
 @pytest.fixture()
@@ -80,3 +80,17 @@ def test_larger_feeds_are_judged_by_more_tasks(tables, no_broadcasts, monkeypatc
     # 90 line ids of two or three digits and their overhead make 2,420 bytes.
     assert "hashpartitioning(order_item_id" in _plan(judged) and ", 25), REPARTITION_BY_NUM" in _plan(judged)
     assert maintenance.quarantine_summary(judged).collect() == few
+
+
+def test_more_order_totals_are_read_by_more_tasks(spark, tables, no_broadcasts, monkeypatch, workdir):
+    feed, lines, orders, products = tables
+    wh = ingest.open_warehouse(spark, workdir)
+    for table, rows in ((S.ORDER_ITEMS, lines), (S.ORDERS, orders), (S.PRODUCTS, products)):
+        wh.replace_table(table, rows)
+    ingest.ingest_feed(wh, feed)
+    before = sorted(ingest.current_order_totals(wh).collect())
+    monkeypatch.setattr(joins, "TASK_KEY_BYTES", ingest.TOTAL_BYTES)
+    totals = ingest.current_order_totals(wh)
+    tasks = wh.read(ingest.ORDER_TOTALS).count()
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in _plan(totals)
+    assert sorted(totals.collect()) == before
