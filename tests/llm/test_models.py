@@ -102,6 +102,19 @@ def test_rare_and_long_contexts_count_in_a_large_corpus(documents):
     assert right > wrong + 0.4
 
 
+def test_scoring_stores_nothing_of_the_scored_texts(documents, monkeypatch):
+    stored, tables = suffix_tree_lm.stored, []
+    monkeypatch.setattr(suffix_tree_lm, "COMMON_GRAMS", 0)
+    monkeypatch.setattr(suffix_tree_lm, "stored", lambda df, purpose: tables.append(stored(df, purpose)) or tables[-1])
+    rows = []
+    for more in (0, 30):
+        tables.clear()
+        docs = documents(["a b c d"] * 10 + ["d c b a"] * more)
+        assert suffix_tree_lm.text_scores(docs, F.col("doc_id") <= 10, max_depth=1).count() == 10 + more
+        rows.append(sum(t.count() for t in tables))
+    assert rows[0] == rows[1] > 0
+
+
 RULES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
