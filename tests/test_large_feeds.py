@@ -94,3 +94,22 @@ def test_more_order_totals_are_read_by_more_tasks(spark, tables, no_broadcasts,
     tasks = wh.read(ingest.ORDER_TOTALS).count()
     assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in _plan(totals)
     assert sorted(totals.collect()) == before
+
+
+def test_a_few_commits_make_no_lookup_tables(spark, tables, monkeypatch, workdir):
+    feed, lines, orders, products = tables
+
+    def applied(folder):
+        wh = ingest.open_warehouse(spark, f"{workdir}/{folder}")
+        for table, rows in ((S.ORDER_ITEMS, lines), (S.ORDERS, orders), (S.PRODUCTS, products)):
+            wh.replace_table(table, rows)
+        version = ingest.ingest_feed(wh, feed, batches_per_commit=1)
+        found = (ingest.judged_rows(wh).drop("version"), ingest.current_order_totals(wh), wh.read(S.PRODUCTS))
+        return version, [sorted(map(str, rows.collect())) for rows in found]
+
+    few, found = applied("few")
+    assert not few.tables.get(ingest.KNOWN_ORDERS) and not few.tables.get(ingest.KNOWN_LINES)
+    monkeypatch.setattr(ingest, "WHOLE_READS", 2)
+    many, same = applied("many")
+    assert many.tables[ingest.KNOWN_ORDERS] and many.tables[ingest.KNOWN_LINES]
+    assert found == same
