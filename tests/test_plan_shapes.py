@@ -99,3 +99,24 @@ def test_foreign_key_check_reads_the_line_table_without_a_shuffle(spark, sf001):
     plan = _plan(df)
     assert plan.count("Exchange") == 0 or "BroadcastHashJoin" in plan
     assert "LeftSemi" in plan and "SortMergeJoin" not in plan
+
+
+def test_orphan_references_are_found_without_a_join(spark):
+    from tillroll import schema as S
+    from tillroll.operators import integrity
+
+    ref = next(r for r in S.REFERENCES if r.child == S.ORDER_ITEMS and r.column == "order_id")
+    lines = spark.createDataFrame([(1,), (1,), (2,), (7,), (7,), (None,)], "order_id long")
+    orders = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "order_id long")
+    orphans = integrity.orphan_values(lines, orders, ref)
+    assert "Join" not in _plan(orphans) and "Sort" not in _plan(orphans)
+    assert [r.order_id for r in orphans.collect()] == [7]
+
+
+def test_not_null_check_skips_row_groups_without_nulls(spark, sf001):
+    from tillroll import schema as S
+    from tillroll.operators import integrity
+    from tillroll.sources.tables import scan_table
+
+    plan = _plan(integrity.check_not_null(scan_table(spark, sf001, S.ORDER_ITEMS), S.ORDER_ITEMS))
+    assert "PushedFilters: [Or(" in plan and "IsNull(quantity)" in plan

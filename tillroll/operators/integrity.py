@@ -61,10 +61,11 @@ def check_primary_key(df: DataFrame, table: str) -> DataFrame:
 
 def check_not_null(df: DataFrame, table: str) -> DataFrame:
     """One row per (row, mandatory column) holding NULL; a single scan per table."""
-    flagged = F.array_compact(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in S.mandatory_columns(table)])
-    )
-    exploded = df.select(S.primary_key(table), F.explode(flagged).alias("_column"))
+    columns = S.mandatory_columns(table)
+    flagged = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+    # Arrays are only made for rows with a NULL; Parquet skips row groups without one.
+    faulty = df.where(reduce(Column.__or__, [F.col(c).isNull() for c in columns]))
+    exploded = faulty.select(S.primary_key(table), F.explode(flagged).alias("_column"))
     return _violations(exploded, table, "not_null", F.col("_column"), F.lit(None))
 
 
@@ -82,10 +83,14 @@ def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
 
 
 def orphan_values(child: DataFrame, parent: DataFrame, ref: S.Reference) -> DataFrame:
-    """Distinct non-null reference values of the child that match no parent key."""
-    keys = parent.select(F.col(ref.parent_key).alias(ref.column)).distinct()
-    referencing = child.where(F.col(ref.column).isNotNull()).select(ref.column)
-    return referencing.distinct().join(keys, ref.column, "left_anti")
+    """Distinct non-null reference values of the child that match no parent key.
+
+    References and keys are grouped together in one pass, so neither is sorted for a join.
+    """
+    keys = parent.select(F.col(ref.parent_key).alias(ref.column), F.lit(True).alias("_known"))
+    referencing = child.select(ref.column, F.lit(False).alias("_known"))
+    values = referencing.union(keys).where(F.col(ref.column).isNotNull())
+    return values.groupBy(ref.column).agg(F.max("_known").alias("_known")).where("not _known").select(ref.column)
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, ref: S.Reference) -> DataFrame:

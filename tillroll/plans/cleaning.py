@@ -17,6 +17,7 @@ from tillroll import schema as S
 from tillroll.operators import integrity
 from tillroll.operators.joins import with_flag
 from tillroll.plans.publishing import load_dataset
+from tillroll.session import checkpoint_dir
 from tillroll.sources.store import Warehouse
 
 # Tables whose rows may be stored several times; rows of one key are copies.
@@ -44,7 +45,9 @@ def with_first_fault(rows: DataFrame, table: str, stored: DataFrame, kept: dict[
         faults.append((~F.col("rating").between(*S.RATING_RANGE), "range", "rating"))
     for ref in S.REFERENCES:
         if ref.child == table:
-            orphans = integrity.orphan_values(stored, kept[ref.parent], ref)
+            # Stored, since they are measured first and then joined.
+            checkpoint_dir(rows.sparkSession)
+            orphans = integrity.orphan_values(stored, kept[ref.parent], ref).checkpoint()
             rows = with_flag(rows, orphans, ref.column, f"_no_{ref.column}")
             faults.append((F.col(f"_no_{ref.column}"), "foreign_key", ref.column))
     fault = F.coalesce(*(F.when(bad, F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column"))) for bad, r, c in faults))
